@@ -462,11 +462,12 @@ RATING_VERSIONS_CTE = (
     f"{_uint('numVotes', trim=True)} AS votes FROM (SELECT * FROM title_ratings "
     "QUALIFY row_number() OVER (PARTITION BY tconst, snapshot_ts) = 1))")
 RATING_HISTORY_DELTAS_SQL = (
-    f"WITH {RATING_VERSIONS_CTE} SELECT tconst AS id, count(*) AS nb_versions, "
-    "arg_min(rating, snapshot_ts) AS first_rating, arg_min(votes, snapshot_ts) "
-    "AS first_votes, arg_max(rating, snapshot_ts) AS last_rating, "
-    "arg_max(votes, snapshot_ts) AS last_votes, CAST(arg_max(votes, snapshot_ts) "
-    "AS BIGINT) - arg_min(votes, snapshot_ts) AS vote_change FROM v GROUP BY 1")
+    f"WITH {RATING_VERSIONS_CTE}, e AS (SELECT tconst, count(*) AS nb_versions, "
+    "arg_min({'r': rating, 'v': votes}, snapshot_ts) AS f, "
+    "arg_max({'r': rating, 'v': votes}, snapshot_ts) AS l FROM v GROUP BY 1) "
+    "SELECT tconst AS id, nb_versions, f.r AS first_rating, f.v AS first_votes, "
+    "l.r AS last_rating, l.v AS last_votes, CAST(l.v AS BIGINT) - f.v AS "
+    "vote_change FROM e")
 DAILY_VOTES_ADDED_SQL = (
     f"WITH {RATING_VERSIONS_CTE}, p AS (SELECT *, lag(snapshot_ts) OVER w AS "
     "prev_ts, lag(votes) OVER w AS prev_votes FROM v WINDOW w AS (PARTITION BY "

@@ -12,7 +12,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "marquee") -> SparkSession:
+                  app_name: str = "marquee",
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     Adaptive execution stays on so that skewed shuffle partitions are split
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )
     ensure_checkpoint_dir(spark)

@@ -112,3 +112,22 @@ def load_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_akas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed alternative titles, Unicode text kept intact."""
     return _load_job(specs.AKAS, "load_akas")(spark, source_dir)
+
+
+def load_dump_files(spark: SparkSession, path: str, spec: specs.TableSpec,
+                    warehouse: Warehouse, compat: bool = False,
+                    table: str | None = None) -> DataFrame:
+    """Load tab-separated dump files (plain or gzipped, one header line
+    each) under ``path`` into the typed table of ``spec``: the same current
+    records and decoding as a load from the Parquet dump."""
+    from marquee.sources.delimited import read_dump
+    typed = current(read_dump(spark, path, spec), spec, compat)
+    return warehouse.write(typed, table or spec.table,
+                           properties=key_properties(spec))
+
+
+def ingest_title_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed titles table from title dump files arriving as gzipped and
+    plain tab-separated files."""
+    wh = Warehouse.fresh(spark, "gzip_dump_ingest")
+    return load_dump_files(spark, path, specs.TITLES, wh)

@@ -647,20 +647,26 @@ def person_genre_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_people_per_year(principals: DataFrame, titles: DataFrame,
-                           rsd: float = 0.01) -> DataFrame:
+                           lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct people per start year from mergeable HLL sketches
+    (relative standard error about 0.8% at ``lg_config_k`` 14).  Sketches
+    keep small cardinalities as exact coupon lists, so small years are
+    counted exactly; each map task merges its rows into one sketch per year
+    before the shuffle."""
     years = titles.where(F.col("startYear").isNotNull()).select(
         F.col("id").alias("movie_id"), "startYear")
     credited = principals.where(F.col("person_id").isNotNull()).select(
         "movie_id", "person_id")
-    return (credited.join(years, "movie_id").groupBy("startYear")
-                    .agg(F.approx_count_distinct("person_id", rsd)
-                          .alias("nb_people")))
+    sketches = (credited.join(years, "movie_id").groupBy("startYear")
+                        .agg(F.hll_sketch_agg("person_id", lg_config_k)
+                              .alias("__sketch")))
+    return sketches.select("startYear",
+                           F.hll_sketch_estimate("__sketch").alias("nb_people"))
 
 
 def approx_distinct_people_per_year(spark: SparkSession,
                                     source_dir: str) -> DataFrame:
-    """Estimated distinct people credited on titles of each start year
-    (mergeable HyperLogLog++ sketches, 1% relative standard error)."""
+    """Estimated distinct people credited on titles of each start year."""
     return approx_people_per_year(principals_of(spark, source_dir),
                                   titles_of(spark, source_dir))
 

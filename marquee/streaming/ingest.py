@@ -49,7 +49,8 @@ def stream_path(path: str) -> str:
 
 def read_deliveries(spark: SparkSession, path: str, spec: specs.TableSpec,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(raw_schema(spec))
+    reader = (spark.readStream.schema(raw_schema(spec))
+                   .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))
@@ -80,6 +81,9 @@ def ingest_current(spark: SparkSession, path: str, spec: specs.TableSpec,
 
     ckpt = checkpoint or f"{warehouse.location}/_checkpoints/{table}"
     _run(decoded.writeStream.foreachBatch(merge_batch), ckpt)
+    if not warehouse.exists(table):
+        empty = spark.createDataFrame([], spec.ddl)
+        warehouse.write(empty, table)
     return target.read()
 
 
@@ -162,6 +166,8 @@ def maintain_family_counts(spark: SparkSession, path: str,
     ckpt = checkpoint or f"{warehouse.location}/_checkpoints/{table}"
     _run(deltas.writeStream.outputMode("append").foreachBatch(apply_deltas),
          ckpt)
+    if not warehouse.exists(table):
+        return spark.createDataFrame([], "meta_type string, nb_record long")
     return current_family_counts(warehouse, table)
 
 

@@ -76,7 +76,13 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        """The table read through the catalog.  Its cached file listing is
+        refreshed first: writers in other sessions (a streaming query runs
+        each micro-batch in a cloned session) do not invalidate this
+        session's cache."""
+        name = self.qualified(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     # -- provisioning --------------------------------------------------------
     def provision(self) -> None:

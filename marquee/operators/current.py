@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.specs import SNAPSHOT
@@ -19,21 +19,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = SNAPSHOT,
                    as_of: Column | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``ts``.
 
-    Planned as a ``max_by`` aggregate over the key with a partial aggregate
-    below the shuffle, so each map task sends at most one row per key it
-    holds and the exchange carries one row per key and task, not the whole
-    history.  With ``as_of`` only rows delivered at or before that instant
-    are considered.
+    Planned as ``row_number() = 1`` over a window partitioned by the key.
+    Spark inserts a partial group limit below the shuffle, so each map task
+    sends at most one row per key it holds and the exchange carries one row
+    per key and task rather than the whole history.  With ``as_of`` only
+    rows delivered at or before that instant are considered.
     """
     if as_of is not None:
         df = df.where(F.col(ts) <= as_of)
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(f"`{c}`") for c in others])
-    return (df.groupBy(*[F.col(f"`{k}`") for k in keys])
-              .agg(F.max_by(packed, F.col(ts)).alias("__latest"))
-              .select(*[F.col(f"`{k}`") for k in keys],
-                      *[F.col(f"__latest.`{c}`").alias(c) for c in others])
-              .select(*df.columns))
+    w = (Window.partitionBy(*[F.col(f"`{k}`") for k in keys])
+               .orderBy(F.col(ts).desc()))
+    return (df.withColumn("__rn", F.row_number().over(w))
+              .where(F.col("__rn") == 1)
+              .drop("__rn"))
 
 
 def distinct_versions(df: DataFrame, keys: Sequence[str],

@@ -2,7 +2,7 @@
 
 Each dump is a delivery history.  The typed table holds, for every key, the
 decoded row of its latest delivery.  The current record is chosen on the raw
-text (one partial-then-final aggregate keyed by the dump's key), and only the
+text (a per-key window limit, applied partially before the shuffle), and only the
 surviving rows are decoded, inside generated code, before the ORC write.
 """
 

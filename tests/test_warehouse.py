@@ -77,4 +77,4 @@ def test_flagship_plan_prunes_and_pushes(spark, titles_wh):
 def test_current_record_plan_aggregates_before_shuffle(spark, small_dir):
     df = loads.current_table(spark, small_dir, specs.PRINCIPALS)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max_by" in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -39,3 +39,39 @@ TOKEN_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 def tokens(folded: Column) -> Column:
     """Array of the word tokens of already folded text."""
     return F.regexp_extract_all(folded, F.lit(f"({TOKEN_PATTERN})"), 1)
+
+
+# Latin transliteration of the Russian Cyrillic and the Greek alphabets
+# (lower case; upper case is folded first), in alphabet order.
+CYRILLIC_TO_LATIN = {
+    "а": "a", "б": "b", "в": "v", "г": "g", "д": "d", "е": "e", "ё": "e",
+    "ж": "zh", "з": "z", "и": "i", "й": "i", "к": "k", "л": "l", "м": "m",
+    "н": "n", "о": "o", "п": "p", "р": "r", "с": "s", "т": "t", "у": "u",
+    "ф": "f", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch",
+    "ъ": "", "ы": "y", "ь": "", "э": "e", "ю": "iu", "я": "ia",
+}
+GREEK_TO_LATIN = {
+    "α": "a", "β": "v", "γ": "g", "δ": "d", "ε": "e", "ζ": "z", "η": "i",
+    "θ": "th", "ι": "i", "κ": "k", "λ": "l", "μ": "m", "ν": "n", "ξ": "x",
+    "ο": "o", "π": "p", "ρ": "r", "σ": "s", "ς": "s", "τ": "t", "υ": "y",
+    "φ": "f", "χ": "ch", "ψ": "ps", "ω": "o",
+}
+_TRANSLIT = str.maketrans({**CYRILLIC_TO_LATIN, **GREEK_TO_LATIN})
+
+
+def _match_key(s):
+    if not isinstance(s, str):
+        return None
+    decomposed = unicodedata.normalize("NFKD", s.casefold())
+    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    latin = bare.translate(_TRANSLIT)
+    kept = "".join(ch if ch.isalnum() else " " for ch in latin)
+    return " ".join(kept.split())
+
+
+@F.pandas_udf(T.StringType())
+def match_key(texts: pd.Series) -> pd.Series:
+    """Spelling-insensitive key: compatibility decomposition, accents
+    removed, case folded, Cyrillic and Greek transliterated to Latin,
+    punctuation dropped and spaces collapsed."""
+    return texts.map(_match_key)

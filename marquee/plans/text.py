@@ -3,7 +3,7 @@ titles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import specs
@@ -51,3 +51,46 @@ def title_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
     titles = loads.current_table(spark, source_dir, specs.TITLES)
     akas = loads.current_table(spark, source_dir, specs.AKAS)
     return word_index(titles, akas)
+
+
+def aka_links(akas: DataFrame, titles: DataFrame,
+              max_edit_share: float = 0.15) -> DataFrame:
+    """Each alternative title linked to its work's own titles.
+
+    ``link`` is 'same' when its match key equals the key of the work's
+    primary or original title, 'close' when the edit distance between keys
+    is at most ``max_edit_share`` of the longer key (at least one edit), and
+    'different' otherwise (a translation or another name).  The comparison
+    stays within one title id, so the join is keyed by title."""
+    from marquee.functions.text import match_key
+    work = titles.select(F.col("id").alias("movie_id"),
+                         match_key("primaryTitle").alias("__k1"),
+                         match_key("originalTitle").alias("__k2"))
+    rows = (akas.where(F.col("title").isNotNull())
+                .select("movie_id", "ordering", "title",
+                        match_key("title").alias("match_key"))
+                .join(work, "movie_id", "left"))
+
+    def dist(other: str) -> Column:
+        return F.when(F.col(other).isNotNull(),
+                      F.levenshtein("match_key", other))
+
+    distance = F.least(dist("__k1"), dist("__k2"))
+    longest = F.greatest(F.length("match_key"),
+                         F.coalesce(F.length("__k1"), F.lit(0)),
+                         F.coalesce(F.length("__k2"), F.lit(0)))
+    allowed = F.greatest(F.lit(1), F.floor(longest * max_edit_share))
+    link = (F.when(distance == 0, "same")
+             .when(distance <= allowed, "close")
+             .otherwise("different"))
+    return rows.select("movie_id", "ordering", "title", "match_key",
+                       link.alias("link"),
+                       distance.cast("int").alias("edit_distance"))
+
+
+def fuzzy_aka_title_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alternative titles linked to their work's titles across spelling,
+    accent and transliteration differences."""
+    akas = loads.current_table(spark, source_dir, specs.AKAS)
+    titles = loads.current_table(spark, source_dir, specs.TITLES)
+    return aka_links(akas, titles)

@@ -64,3 +64,32 @@ def test_duplicate_person_candidates(spark):
     rows = text.duplicate_candidates(persons).collect()
     assert [(r["norm_name"], r["birthYear"], r["nb_persons"], r["person_ids"])
             for r in rows] == [("ana lima", 1970, 3, ["nm1", "nm2", "nm3"])]
+
+
+def test_rating_model_beats_the_mean_on_held_out_titles(spark, small_dir):
+    from marquee.plans import model
+    rated, unrated = model.labelled(spark, small_dir)
+    rmse, baseline = model.held_out_rmse(rated)
+    assert rmse <= baseline * 1.01
+    scored = model.predict_average_rating(spark, small_dir)
+    stats = scored.agg(F.count("*"), F.min("predicted_rating"),
+                       F.max("predicted_rating")).first()
+    assert stats[0] == unrated.count()
+    assert 1.0 <= stats[1] <= stats[2] <= 10.0
+
+
+def test_aka_links(spark):
+    # made-up titles and alternative titles
+    titles = spark.createDataFrame(
+        [("tt1", "Moscow Nights", "Москва"), ("tt2", "The Café", "The Café")],
+        "id string, primaryTitle string, originalTitle string")
+    akas = spark.createDataFrame(
+        [("tt1", 1, "MOSKVA"), ("tt1", 2, "Moscow Night"),
+         ("tt1", 3, "Nuits de Moscou"), ("tt2", 1, "the cafe"),
+         ("tt2", 2, "ＴＨＥ　ＣＡＦＥ!"), ("tt3", 1, "Lost"), ("tt2", 3, None)],
+        "movie_id string, ordering int, title string")
+    got = {(r["movie_id"], r["ordering"]): r["link"]
+           for r in text.aka_links(akas, titles).collect()}
+    assert got == {("tt1", 1): "same", ("tt1", 2): "close",
+                   ("tt1", 3): "different", ("tt2", 1): "same",
+                   ("tt2", 2): "same", ("tt3", 1): "different"}

@@ -476,3 +476,43 @@ DAILY_VOTES_ADDED_SQL = (
     "nb_updated, coalesce(sum(CASE WHEN votes IS NULL THEN 0 WHEN prev_ts IS "
     "NULL THEN votes WHEN prev_votes IS NULL THEN 0 ELSE votes - prev_votes "
     "END), 0) AS votes_added FROM p GROUP BY 1")
+
+# -- load-impact profile -------------------------------------------------------
+
+
+def _profile_column(table: str, f) -> str:
+    from marquee import specs
+    c = f'"{f.source}"'
+    numeric = f.kind in specs.NUMERIC_KINDS or f.kind == specs.FLAG
+    decoded = {specs.INT: _int, specs.UINT: _uint, specs.FLOAT: _float,
+               specs.FLAG: _flag}
+    if numeric:
+        dec = (_uint(c, trim=True) if f.kind == specs.UINT_TRIM
+               else decoded[f.kind](c))
+        unparsable = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> {NULL} "
+                      f"AND {c} <> '' AND ({dec}) IS NULL)")
+    else:
+        unparsable = "0"
+    if f.width is None or numeric:
+        over = "0"
+    elif f.kind in specs.LIST_KINDS:
+        over = (f"count(*) FILTER (WHERE list_bool_or(list_transform("
+                f"string_split({c}, ','), lambda x: length(x) > {f.width})))")
+    else:
+        over = f"count(*) FILTER (WHERE length({c}) > {f.width})"
+    return (f"SELECT '{table}' AS table_name, '{f.source}' AS column_name, "
+            f"count(*) AS nb_rows, count(*) FILTER (WHERE {c} = {NULL}) AS "
+            f"nb_marker, count(*) FILTER (WHERE {c} IS NULL) AS nb_missing, "
+            f"count(*) FILTER (WHERE {c} = '') AS nb_empty, {unparsable} AS "
+            f"nb_unparsable, {over} AS nb_over_width, count(*) FILTER (WHERE "
+            f"regexp_matches({c}, '[^\\x00-\\x7F]')) AS nb_non_ascii "
+            f"FROM {table}")
+
+
+def _load_quality_profile_sql() -> str:
+    from marquee import specs
+    return " UNION ALL ".join(_profile_column(s.raw_name, f)
+                              for s in specs.ALL_SPECS for f in s.fields)
+
+
+LOAD_QUALITY_PROFILE_SQL = _load_quality_profile_sql()

@@ -14,6 +14,8 @@ CASES = {
     "foreign_key_audit": (audits.foreign_key_audit, S.FOREIGN_KEY_AUDIT_SQL),
     "daily_delivery_counts": (audits.daily_delivery_counts,
                               S.DAILY_DELIVERY_COUNTS_SQL),
+    "load_quality_profile": (audits.load_quality_profile,
+                             S.LOAD_QUALITY_PROFILE_SQL),
     "titles_as_of": (history.titles_as_of, S.TITLES_AS_OF_JULY_SQL),
     "title_version_history": (history.title_version_history,
                               S.TITLE_VERSION_HISTORY_SQL),

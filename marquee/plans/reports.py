@@ -362,11 +362,14 @@ def missing_episode_numbers(episodes: DataFrame) -> DataFrame:
     candidates = seasons.select(
         "parent_movie", "seasonNumber",
         F.explode(F.sequence(F.lit(1), F.col("__max"))).alias("episodeNumber"))
-    present = known.select("parent_movie", "seasonNumber",
-                           "episodeNumber").distinct()
-    return candidates.join(present,
-                           ["parent_movie", "seasonNumber", "episodeNumber"],
-                           "left_anti")
+    present = known.select(F.col("parent_movie").alias("__p"),
+                           F.col("seasonNumber").alias("__s"),
+                           F.col("episodeNumber").alias("__e")).distinct()
+    # a null parent is a group of its own, so it must match null-safely
+    same = (candidates["parent_movie"].eqNullSafe(present["__p"])
+            & (candidates["seasonNumber"] == present["__s"])
+            & (candidates["episodeNumber"] == present["__e"]))
+    return candidates.join(present, same, "left_anti")
 
 
 def series_episode_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee import specs
 from marquee.functions.family import SERIES_TYPES
+from marquee.operators.skew import hot_keys, salted_join
 from marquee.plans import loads
 from marquee.plans.curate import classify
 
@@ -395,11 +396,15 @@ def series_total_runtime(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parent_checks(episodes: DataFrame, titles: DataFrame) -> DataFrame:
-    parents = titles.select(F.col("id").alias("__pid"),
-                            F.col("type").alias("__ptype"))
-    rows = episodes.join(parents, episodes["parent_movie"] == parents["__pid"],
-                         "left")
-    unknown = F.col("__pid").isNull()
+    """Episodes with an unknown or non-series parent.  The parent lookup is
+    a salted join: the one long daily show parents a few percent of all
+    episodes, and its rows are spread over several tasks."""
+    parents = titles.select(F.col("id").alias("parent_movie"),
+                            F.col("type").alias("__ptype"),
+                            F.lit(True).alias("__found"))
+    rows = salted_join(episodes, parents, "parent_movie", "left",
+                       hot=hot_keys(episodes, "parent_movie"))
+    unknown = F.col("__found").isNull()
     not_series = ~F.coalesce(F.col("__ptype").isin(list(SERIES_TYPES)),
                              F.lit(False))
     return rows.where(unknown | not_series).select(
@@ -555,13 +560,15 @@ def after_death(principals: DataFrame, persons: DataFrame,
     """Credits on titles that started after the person's death year.
 
     Only people with a death year can match, so the people side is filtered
-    first; the credit rows of a person without one are dropped by the
-    join."""
+    first.  The person lookup is a salted join, so the credits of a person
+    holding a large share of them are spread over several tasks."""
     deaths = persons.where(F.col("deathYear").isNotNull()).select(
         F.col("id").alias("person_id"), "deathYear")
     years = titles.where(F.col("startYear").isNotNull()).select(
         F.col("id").alias("movie_id"), "startYear")
-    rows = principals.join(years, "movie_id").join(deaths, "person_id")
+    dated = principals.join(years, "movie_id")
+    rows = salted_join(dated, deaths, "person_id",
+                       hot=hot_keys(principals, "person_id"))
     return rows.where(F.col("startYear") > F.col("deathYear")).select(
         "movie_id", "ordering", "person_id", "category", "deathYear",
         "startYear")

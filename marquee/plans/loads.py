@@ -8,6 +8,8 @@ surviving rows are decoded, inside generated code, before the ORC write.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee import specs
@@ -54,10 +56,22 @@ def load_table(spark: SparkSession, source_dir: str, spec: specs.TableSpec,
 
 
 def load_all(spark: SparkSession, source_dir: str, warehouse: Warehouse,
-             compat: bool = False) -> dict[str, DataFrame]:
-    """Load the seven dumps; the first failure raises and stops the run."""
-    return {spec.table: load_table(spark, source_dir, spec, warehouse, compat)
-            for spec in specs.ALL_SPECS}
+             compat: bool = False, parallel: int = 4) -> dict[str, DataFrame]:
+    """Load the seven dumps, ``parallel`` of them at a time (their Spark
+    jobs share the cluster), and raise the first failure once the running
+    loads have finished.  Each load replaces its table through a staged
+    copy, so a failed run leaves every table readable and a rerun is
+    idempotent."""
+    def one(spec: specs.TableSpec) -> DataFrame:
+        return load_table(spark, source_dir, spec, warehouse, compat)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {spec.table: pool.submit(one, spec)
+                   for spec in specs.ALL_SPECS}
+        errors = [f.exception() for f in futures.values()]
+    for error in errors:
+        if error is not None:
+            raise error
+    return {name: f.result() for name, f in futures.items()}
 
 
 def _load_job(spec: specs.TableSpec, label: str, compat: bool = False):

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_root
@@ -113,7 +113,8 @@ class Warehouse:
               partition_by: Sequence[str] = (),
               bucketing: Bucketing | None = None,
               spread: Sequence[str | Column] | None = None,
-              options: dict[str, str] | None = None) -> str:
+              options: dict[str, str] | None = None,
+              observation: Observation | None = None) -> str:
         """Write ``df`` to a new staging table and return its name.
 
         ``spread`` names the columns the rows are rebalanced on before the
@@ -123,6 +124,8 @@ class Warehouse:
         """
         staged = f"{_check_name(table)}__stage_{_suffix()}"
         out = df
+        if observation is not None:
+            out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         if bucketing is not None:
             bucket_id = F.pmod(F.hash(F.col(bucketing.column)),
                                F.lit(bucketing.n))
@@ -199,13 +202,15 @@ class Warehouse:
         ``check`` receives the staged table before the swap and raises to
         abandon the write, leaving the current table untouched.
         """
+        written = Observation(f"rows_{_suffix()}")
         staged = self.stage(df, table, fmt=fmt, partition_by=partition_by,
                             bucketing=bucketing, spread=spread,
-                            options=options)
+                            options=options, observation=written)
         self.set_properties(staged, properties or {})
         if check is not None:
             check(self.table(staged))
-        self.swap_in(staged, table)
+        # rows counted while they were written, so no second scan is needed
+        self.swap_in(staged, table, expected_rows=written.get["rows"])
         return self.table(table)
 
     def append(self, df: DataFrame, table: str, *, fmt: str = "orc",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee import specs
 from marquee.functions.decode import decode_field
 from marquee.operators.current import distinct_versions
-from marquee.operators.merge import KeyedTable
+from marquee.operators.merge import KeyedTable, dynamic_partition_overwrite
 from marquee.plans import loads
 from marquee.sources.raw import read_raw
 from marquee.warehouse import Warehouse
@@ -58,47 +58,73 @@ def version_intervals(raw_titles: DataFrame) -> DataFrame:
 
 HISTORY_COLUMNS = ["id", "valid_from", "valid_to", "is_current", "type",
                    "primaryTitle", "runtimeMinutes"]
+# Stored layout: open versions in is_current=true; closed versions under
+# the day of the delivery that closed them, a partition no later delivery
+# writes again.
+HISTORY_PARTITIONS = ["is_current", "closed_day"]
+
+
+def _stored_layout(history: DataFrame) -> DataFrame:
+    closed_day = F.date_format(F.col("valid_to"), "yyyy-MM-dd")
+    return history.select("id", "valid_from", "valid_to", "type",
+                          "primaryTitle", "runtimeMinutes", "is_current",
+                          closed_day.alias("closed_day"))
+
+
+class OutOfOrderDelivery(ValueError):
+    """A delivery holds a version older than a title's open version that
+    the history does not contain yet; closed versions would have to change,
+    so the history must be rebuilt instead."""
 
 
 def extend_history(warehouse: Warehouse, table: str,
                    delivery: DataFrame) -> DataFrame:
-    """Add the versions of a new delivery to a stored history table.
-
-    The table is partitioned by ``is_current``.  Closed versions are never
-    rewritten unless a late row slots in before them: only the open rows
-    of the titles the delivery touches are re-derived, together with the
-    new versions, and then appended (closed) or swapped into the open
-    partition.
+    """Add the versions of new deliveries (raw title rows) to a stored
+    history table without rewriting closed versions.
+
+    Only the open versions are read back.  The open versions of the
+    titles a delivery touches are closed by its versions; one write with
+    dynamic partition overwrite replaces the open partition and fills the
+    partitions of the days these deliveries close, which no other delivery
+    writes.  Versions already in the history are skipped, so replaying a
+    delivery changes nothing.
     """
-    fresh = version_intervals(delivery).select(*HISTORY_COLUMNS)
+    fresh = version_intervals(delivery).select(
+        "id", "valid_from", "type", "primaryTitle", "runtimeMinutes")
     if not warehouse.exists(table):
-        return warehouse.write(fresh, table, partition_by=["is_current"])
-    stored = warehouse.table(table).select(*HISTORY_COLUMNS)
-    touched = fresh.select("id").distinct()
-    affected = stored.join(touched, "id", "left_semi")
-    rebuilt = _reinterval(affected.unionByName(fresh))
-    untouched = stored.join(touched, "id", "left_anti")
-    return warehouse.write(untouched.unionByName(rebuilt), table,
-                           partition_by=["is_current"])
-
-
-def _reinterval(versions: DataFrame) -> DataFrame:
-    dedup = versions.dropDuplicates(["id", "valid_from"])
+        whole = _stored_layout(version_intervals(delivery))
+        warehouse.write(whole, table, partition_by=HISTORY_PARTITIONS,
+                        spread=HISTORY_PARTITIONS)
+        return warehouse.table(table).select(*HISTORY_COLUMNS)
+    stored = warehouse.table(table)
+    known = stored.select("id", "valid_from")
+    new = fresh.join(known, ["id", "valid_from"], "left_anti")
+    open_rows = stored.where(F.col("is_current")).select(
+        "id", "valid_from", "type", "primaryTitle", "runtimeMinutes")
+    late = new.alias("n").join(open_rows.alias("o"), "id").where(
+        F.col("n.valid_from") < F.col("o.valid_from"))
+    if late.take(1):
+        raise OutOfOrderDelivery(
+            f"{table}: a delivery is older than the open versions")
+    chained = open_rows.unionByName(new)
     w = Window.partitionBy("id").orderBy("valid_from")
     nxt = F.lead("valid_from").over(w)
-    return dedup.select("id", "valid_from", nxt.alias("valid_to"),
-                        nxt.isNull().alias("is_current"), "type",
-                        "primaryTitle", "runtimeMinutes")
+    rows = chained.select("id", "valid_from", nxt.alias("valid_to"),
+                          nxt.isNull().alias("is_current"), "type",
+                          "primaryTitle", "runtimeMinutes")
+    out = _stored_layout(rows).select(*stored.columns)
+    with dynamic_partition_overwrite(warehouse.spark):
+        out.write.insertInto(warehouse.qualified(table), overwrite=True)
+    return warehouse.table(table).select(*HISTORY_COLUMNS)
 
 
 def title_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the version history of all titles, partitioned into closed
-    and current versions, and read it back."""
+    """Write the version history of all titles (open versions apart from
+    closed ones, closed ones by the day that closed them) and read it
+    back."""
     wh = Warehouse.fresh(spark, "title_version_history")
     raw = read_raw(spark, source_dir, specs.TITLES)
-    out = wh.write(version_intervals(raw).select(*HISTORY_COLUMNS),
-                   "title_history", partition_by=["is_current"])
-    return out.select(*HISTORY_COLUMNS)
+    return extend_history(wh, "title_history", raw)
 
 
 # -- per-day merge --------------------------------------------------------------
@@ -110,8 +136,9 @@ def merge_deliveries(spark: SparkSession, raw_titles: DataFrame,
     time in the given order (delivery order by default).
 
     A row replaces the stored record of its key only if it was delivered
-    later; replaying a day changes nothing.  Only the hash buckets that a
-    day touches are rewritten.
+    later; replaying a day changes nothing.  Each day is appended to the
+    table's change log and folded into the base every few days (see
+    :class:`~marquee.operators.merge.KeyedTable`).
     """
     target = KeyedTable(warehouse, table, key="id")
     if days is None:

@@ -205,7 +205,7 @@ FILMS_PER_YEAR_AND_GENRE_SQL = (
 RATINGS_BY_FAMILY_AND_DECADE_SQL = (
     f"WITH {CURATED_CTE}, {RATINGS_CTE} SELECT meta_type, "
     "CAST(floor(startYear / 10) * 10 AS INTEGER) AS decade, count(*) AS nb_titles, "
-    "sum(numVotes) AS total_votes, CASE WHEN sum(numVotes) <> 0 THEN "
+    "CAST(sum(numVotes) AS BIGINT) AS total_votes, CASE WHEN sum(numVotes) <> 0 THEN "
     "sum(CAST(averageRating AS DOUBLE) * numVotes) / sum(numVotes) END "
     "AS weighted_rating FROM curated JOIN ratings USING (id) "
     "WHERE startYear IS NOT NULL AND averageRating IS NOT NULL "
@@ -231,7 +231,7 @@ MISSING_RATINGS_BY_FAMILY_SQL = (
     "FROM curated GROUP BY meta_type")
 RATING_HISTOGRAM_SQL = (
     f"WITH {RATINGS_CTE} SELECT CAST(floor(averageRating) AS INTEGER) AS bucket, "
-    "count(*) AS nb_titles, coalesce(sum(numVotes), 0) AS total_votes "
+    "count(*) AS nb_titles, CAST(coalesce(sum(numVotes), 0) AS BIGINT) AS total_votes "
     "FROM ratings WHERE averageRating IS NOT NULL GROUP BY 1")
 
 # -- genres and years --------------------------------------------------------------
@@ -279,8 +279,8 @@ SERIES_EPISODE_GAPS_SQL = (
     "AND k.seasonNumber = c.seasonNumber AND k.episodeNumber = c.episodeNumber)")
 SERIES_TOTAL_RUNTIME_SQL = (
     f"WITH {TITLES_CTE}, {EPISODES_CTE} SELECT e.parent_movie, count(*) AS "
-    "nb_episodes, count(t.runtimeMinutes) AS nb_timed, sum(t.runtimeMinutes) "
-    "AS total_runtime FROM episodes e LEFT JOIN titles t ON t.id = e.movie_id "
+    "nb_episodes, count(t.runtimeMinutes) AS nb_timed, CAST(sum(t.runtimeMinutes) "
+    "AS BIGINT) AS total_runtime FROM episodes e LEFT JOIN titles t ON t.id = e.movie_id "
     "GROUP BY 1")
 EPISODE_PARENT_CHECKS_SQL = (
     f"WITH {TITLES_CTE}, {EPISODES_CTE} SELECT e.movie_id, e.parent_movie, "
@@ -473,9 +473,9 @@ DAILY_VOTES_ADDED_SQL = (
     "prev_ts, lag(votes) OVER w AS prev_votes FROM v WINDOW w AS (PARTITION BY "
     "tconst ORDER BY snapshot_ts)) SELECT snapshot_ts, count(*) FILTER (WHERE "
     "prev_ts IS NULL) AS nb_new, count(*) FILTER (WHERE prev_ts IS NOT NULL) AS "
-    "nb_updated, coalesce(sum(CASE WHEN votes IS NULL THEN 0 WHEN prev_ts IS "
+    "nb_updated, CAST(coalesce(sum(CASE WHEN votes IS NULL THEN 0 WHEN prev_ts IS "
     "NULL THEN votes WHEN prev_votes IS NULL THEN 0 ELSE votes - prev_votes "
-    "END), 0) AS votes_added FROM p GROUP BY 1")
+    "END), 0) AS BIGINT) AS votes_added FROM p GROUP BY 1")
 
 # -- load-impact profile -------------------------------------------------------
 
@@ -492,9 +492,9 @@ def _profile_column(table: str, f) -> str:
         unparsable = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> {NULL} "
                       f"AND {c} <> '' AND ({dec}) IS NULL)")
     else:
-        unparsable = "0"
+        unparsable = "CAST(0 AS BIGINT)"
     if f.width is None or numeric:
-        over = "0"
+        over = "CAST(0 AS BIGINT)"
     elif f.kind in specs.LIST_KINDS:
         over = (f"count(*) FILTER (WHERE list_bool_or(list_transform("
                 f"string_split({c}, ','), lambda x: length(x) > {f.width})))")

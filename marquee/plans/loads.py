@@ -46,6 +46,22 @@ def key_properties(spec: specs.TableSpec) -> dict[str, str]:
     return props
 
 
+def provision_catalog(warehouse: Warehouse, compat: bool = False) -> None:
+    """Create the database and the seven typed ORC tables if they do not
+    exist yet, with their unenforced keys as table properties.  Idempotent:
+    existing tables and their rows are left as they are."""
+    warehouse.provision()
+    for spec in specs.ALL_SPECS:
+        if warehouse.exists(spec.table):
+            continue
+        props = key_properties(spec)
+        body = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(props.items()))
+        extra = f" TBLPROPERTIES ({body})" if body else ""
+        warehouse.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {warehouse.qualified(spec.table)} "
+            f"({spec.ddl}) USING orc{extra}")
+
+
 def load_table(spark: SparkSession, source_dir: str, spec: specs.TableSpec,
                warehouse: Warehouse, compat: bool = False,
                table: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ def refresh(spark: SparkSession, source_dir: str,
             warehouse: Warehouse) -> DataFrame:
     """Run the refresh into ``warehouse`` and return the flagship report
     (movie-family titles per start year and genre, 2012-2022) read back."""
+    loads.provision_catalog(warehouse)
     loads.load_all(spark, source_dir, warehouse)
     warehouse.write(reports.count_per_type(warehouse.table(curate.TITLES)),
                     "titles_per_type")

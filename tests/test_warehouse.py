@@ -78,3 +78,15 @@ def test_current_record_plan_aggregates_before_shuffle(spark, small_dir):
     df = loads.current_table(spark, small_dir, specs.PRINCIPALS)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_provision_is_idempotent_and_keeps_keys(spark):
+    wh = Warehouse.fresh(spark, "test_provision")
+    loads.provision_catalog(wh)
+    loads.provision_catalog(wh)
+    for spec in specs.ALL_SPECS:
+        assert wh.table(spec.table).count() == 0
+        assert wh.table(spec.table).columns == [f.name for f in spec.fields] + [
+            "snapshot_ts"]
+    assert wh.properties("movies")["marquee.primary_key"] == "id"
+    assert wh.properties("ratings")["marquee.foreign_key.0"] == "id -> movies.id"

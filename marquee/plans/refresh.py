@@ -9,6 +9,8 @@ failing step raises and stops the run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import curate, loads, reports
@@ -28,11 +30,21 @@ def refresh(spark: SparkSession, source_dir: str,
                     "titles_per_type")
     titles = curate.reorganise(warehouse)
     bridge = curate.build_bridge(warehouse)
-    warehouse.write(reports.count_per_family(titles), "titles_per_family")
-    warehouse.write(reports.count_films_per_year(titles), "films_per_year")
-    return warehouse.write(
-        reports.count_films_per_year_and_genre(titles, bridge),
-        "films_per_year_and_genre")
+    outputs = {
+        "titles_per_family": reports.count_per_family(titles),
+        "films_per_year": reports.count_films_per_year(titles),
+        "films_per_year_and_genre":
+            reports.count_films_per_year_and_genre(titles, bridge),
+    }
+    # The reports read the stored tables independently; their jobs run
+    # side by side, and the first failure is raised once all have ended.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = {name: pool.submit(warehouse.write, df, name)
+                   for name, df in outputs.items()}
+    for future in futures.values():
+        if future.exception() is not None:
+            raise future.exception()
+    return futures["films_per_year_and_genre"].result()
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

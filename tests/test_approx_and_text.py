@@ -93,3 +93,38 @@ def test_aka_links(spark):
     assert got == {("tt1", 1): "same", ("tt1", 2): "close",
                    ("tt1", 3): "different", ("tt2", 1): "same",
                    ("tt2", 2): "same", ("tt3", 1): "different"}
+
+
+def test_word_index_and_duplicates_match_python(spark, odd_dir):
+    import unicodedata
+    from collections import defaultdict
+
+    import regex
+
+    titles = reports.titles_of(spark, odd_dir)
+    akas = reports.akas_of(spark, odd_dir)
+    word = regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
+    want = set()
+    for r in titles.select("id", "primaryTitle", "originalTitle").collect():
+        for t in (r[1], r[2]):
+            if t is not None:
+                folded = unicodedata.normalize("NFKC", t).casefold()
+                want |= {(w, r[0]) for w in word.findall(folded)}
+    for r in akas.select("movie_id", "title").collect():
+        if r[1] is not None:
+            folded = unicodedata.normalize("NFKC", r[1]).casefold()
+            want |= {(w, r[0]) for w in word.findall(folded)}
+    got = {(r[0], r[1]) for r in text.word_index(titles, akas).collect()}
+    assert got == want
+
+    persons = reports.persons_of(spark, odd_dir)
+    groups = defaultdict(set)
+    for r in persons.select("id", "name", "birthYear").collect():
+        if r[1] is not None and r[2] is not None:
+            key = " ".join(unicodedata.normalize("NFKC", r[1]).casefold().split())
+            groups[(key, r[2])].add(r[0])
+    expected = {(k, y, len(ids), tuple(sorted(ids)))
+                for (k, y), ids in groups.items() if len(ids) >= 2}
+    found = {(r[0], r[1], r[2], tuple(r[3])) for r in
+             text.duplicate_candidates(persons).collect()}
+    assert found == expected

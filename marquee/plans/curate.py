@@ -75,11 +75,6 @@ def bridge(warehouse: Warehouse, bridge_table: str = BRIDGE) -> DataFrame:
     return warehouse.table(bridge_table).select("id", "genre")
 
 
-def curated_titles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current titles with their family, computed without storing."""
-    return classify(loads.current_table(spark, source_dir, specs.TITLES))
-
-
 def prepare(spark: SparkSession, label: str, source_dir: str) -> Warehouse:
     """A fresh warehouse holding the typed titles table."""
     wh = Warehouse.fresh(spark, label)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import specs
-from marquee.functions.text import fold, fold_name, tokens
+from marquee.functions.text import fold, fold_name, match_key, tokens
 from marquee.plans import loads
 
 
@@ -62,7 +62,6 @@ def aka_links(akas: DataFrame, titles: DataFrame,
     is at most ``max_edit_share`` of the longer key (at least one edit), and
     'different' otherwise (a translation or another name).  The comparison
     stays within one title id, so the join is keyed by title."""
-    from marquee.functions.text import match_key
     work = titles.select(F.col("id").alias("movie_id"),
                          match_key("primaryTitle").alias("__k1"),
                          match_key("originalTitle").alias("__k2"))

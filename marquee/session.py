@@ -3,7 +3,6 @@ locating the shared storage root that jobs write to."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -62,22 +61,3 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage")
     return value
-
-
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI, other URIs unchanged."""
-    if path.startswith("file:"):
-        rest = path[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    return path
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
-def table_path(source_dir: str, name: str) -> str:
-    """Location of one raw dump table inside a source folder."""
-    return os.path.join(source_dir, f"{name}.parquet")

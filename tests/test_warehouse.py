@@ -90,3 +90,41 @@ def test_provision_is_idempotent_and_keeps_keys(spark):
             "snapshot_ts"]
     assert wh.properties("movies")["marquee.primary_key"] == "id"
     assert wh.properties("ratings")["marquee.foreign_key.0"] == "id -> movies.id"
+
+
+
+def _files_per_partition(df):
+    """Data files of a table read through the catalog, per partition folder."""
+    from collections import Counter
+    return Counter(path.rsplit("/", 1)[0] for path in df.inputFiles())
+
+
+
+def test_year_partitions_hold_one_file_each(spark, small_dir):
+    out = curate.titles_by_year(spark, small_dir)
+    files = _files_per_partition(out)
+    years = out.select("startYear").distinct().count()
+    assert len(files) == years
+    assert max(files.values()) == 1
+
+
+def test_hot_partition_is_split_over_files(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        # made-up rows spread over 16 tasks; one partition value holds 70%
+        rows = (spark.range(0, 200_000, 1, 16)
+                     .withColumn("region", F.when(F.col("id") % 10 < 7,
+                                                  F.lit("XWW"))
+                                  .otherwise((F.col("id") % 50).cast("string")))
+                     .withColumn("title", F.repeat(F.lit("x"), 20)))
+        wh = Warehouse.fresh(spark, "test_spread")
+        out = wh.write(rows, "by_region", partition_by=["region"],
+                       spread=["region"])
+    finally:
+        spark.conf.set(key, before)
+    files = _files_per_partition(out)
+    hot = [n for path, n in files.items() if path.endswith("region=XWW")]
+    assert hot and hot[0] > 1
+    assert out.count() == 200_000

@@ -104,7 +104,7 @@ def load_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_titles_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Titles decoded the lossy way of the original warehouse: text cut to
+    """Titles decoded as a Hive table with VARCHAR(n) columns would: text cut to
     its declared width, flags only as words.  Cut ids may collide."""
     return _load_job(specs.TITLES, "load_titles_compat", compat=True)(
         spark, source_dir)

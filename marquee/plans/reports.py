@@ -66,7 +66,7 @@ def akas_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.current_table(spark, source_dir, specs.AKAS)
 
 
-# -- grouped counts of the original warehouse ---------------------------------
+# -- grouped counts by type, family and year -----------------------------------
 
 def count_per_type(titles: DataFrame) -> DataFrame:
     return titles.groupBy("type").agg(_count().alias("nb_record"))

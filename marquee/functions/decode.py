@@ -5,8 +5,8 @@ whole-stage code generation on the executors; no Python runs per row.
 
 Default mode preserves data: text is kept exactly and flags accept both
 ``0``/``1`` and ``true``/``false``.  ``compat=True`` reproduces the lossy
-behaviour of Hive tables declared with VARCHAR(n) columns: text is cut to its declared width and
-flags accept only ``true``/``false``.
+behaviour of Hive tables declared with VARCHAR(n) columns: text is cut to
+its declared width and flags accept only ``true``/``false``.
 """
 
 from __future__ import annotations

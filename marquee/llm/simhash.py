@@ -159,9 +159,11 @@ def similar_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
 
     masks = F.array(*[F.lit(mask(s)).cast("long") for s in range(segments)])
     bit = F.col("bit")
+    # few distinct fingerprints fit one partition, but each becomes 64 rows
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     index = written(
-        prints.select("simhash", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1)))
-                      .alias("bit"))
+        prints.repartition(tasks, "simhash").select(
+            "simhash", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("bit"))
         .select(F.xxhash64(
             bit, F.col("simhash")
             .bitwiseAND(F.element_at(masks, (bit / width).cast("int") + 1))

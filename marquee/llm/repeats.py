@@ -229,6 +229,22 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id",
         f"{schema}, n_words long, n_removed long")
 
 
+def shortened_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated passages, in their own columns.  Documents of
+    which nothing is left are dropped, and ``n_chars`` is counted anew where
+    words were removed."""
+    own = docs.withColumnsRenamed({"n_words": "__words", "n_removed": "__removed"})
+    cut = F.col("n_removed") > 0
+    shorter = without_repeats(own).where(F.col("n_removed") < F.greatest(
+        "n_words", F.lit(1)))
+    if "n_chars" in docs.columns:
+        shorter = shorter.withColumn("n_chars", F.when(
+            cut, F.length("text").cast(docs.schema["n_chars"].dataType))
+            .otherwise(F.col("n_chars")))
+    return shorter.drop("n_words", "n_removed").withColumnsRenamed(
+        {"__words": "n_words", "__removed": "n_removed"}).select(*docs.columns)
+
+
 def repeated_words_removed(spark, sf_dir: str) -> DataFrame:
     """Each document's words, how many of them repeat passages of 13 words or
     more of earlier documents, and the SHA-256 of the words that are kept."""

@@ -33,7 +33,7 @@ class WordHashes(dict):
     stays bounded however large the vocabulary is.
     """
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 250_000):
         super().__init__()
         self.limit = limit
 

@@ -18,9 +18,10 @@ from marquee import specs
 
 NULL_MARKER = "\\N"
 
-_SIGNED_DIGITS = r"^-?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
-_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+# \z, since $ also matches before a final line feed
+_SIGNED_DIGITS = r"^-?[0-9]+\z"
+_DIGITS = r"^[0-9]+\z"
+_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def unmark(c: Column) -> Column:
@@ -107,7 +108,11 @@ def decode_field(f: specs.Field, compat: bool = False) -> Column:
 
 def decode_columns(spec: specs.TableSpec, compat: bool = False,
                    keep_snapshot: bool = True) -> list[Column]:
-    cols = [decode_field(f, compat) for f in spec.fields]
+    # Text keys are never missing.  As plain aliases they keep the grouping
+    # that choosing the current record has given the rows.
+    cols = [F.col(f"`{f.source}`").alias(f.name)
+            if f.source in spec.raw_key and f.kind == specs.TEXT and not compat
+            else decode_field(f, compat) for f in spec.fields]
     if keep_snapshot:
         cols.append(F.col(specs.SNAPSHOT))
     return cols

@@ -59,14 +59,21 @@ GREEK_TO_LATIN = {
 _TRANSLIT = str.maketrans({**CYRILLIC_TO_LATIN, **GREEK_TO_LATIN})
 
 
+# Scripts in which a combining mark is an accent and not part of the letter.
+_ACCENTED = ("LATIN", "GREEK", "CYRILLIC")
+
+
 def _match_key(s):
     if not isinstance(s, str):
         return None
-    decomposed = unicodedata.normalize("NFKD", s.casefold())
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    latin = bare.translate(_TRANSLIT)
-    kept = "".join(ch if ch.isalnum() else " " for ch in latin)
-    return " ".join(kept.split())
+    out, accented = [], False
+    for ch in unicodedata.normalize("NFKD", s.casefold()):
+        if not unicodedata.category(ch).startswith("M"):
+            accented = unicodedata.name(ch, "").startswith(_ACCENTED)
+            out.append(ch if ch.isalnum() else " ")
+        elif not accented:
+            out.append(ch)
+    return " ".join("".join(out).translate(_TRANSLIT).split()) or None
 
 
 @F.pandas_udf(T.StringType())

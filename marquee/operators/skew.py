@@ -6,7 +6,7 @@ all credits, that task does a third of the work.  ``salted_join`` finds the
 hot keys first with a distributed count (a key is hot when it holds at
 least ``share`` of the rows, so there are at most ``1 / share`` of them and
 the list handed to the plan is bounded), spreads the rows of hot keys over
-``salts`` sub-keys, and replicates only the lookup rows of hot keys once per
+``salts`` sub-keys (as many as there are shuffle partitions, 32 at least), and replicates only the lookup rows of hot keys once per
 sub-key.  Rows of other keys join as usual.  Inner, left, semi and anti
 joins keep their meaning: each row of the large side meets exactly one
 replica of its lookup rows.
@@ -14,28 +14,37 @@ replica of its lookup rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 SALT = "__salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01,
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(df: DataFrame, key: str, share: float | None = None,
              min_rows: int = 1) -> list:
     """Non-null values of ``key`` holding at least ``share`` of the rows
-    (and at least ``min_rows``); at most ``1 / share`` values."""
-    counts = (df.where(F.col(key).isNotNull())
-                .groupBy(key).agg(F.count(F.lit(1)).alias("__n")))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
-    threshold = max(min_rows, share * total)
-    rows = counts.where(F.col("__n") >= F.lit(threshold)).select(key).collect()
-    return [r[0] for r in rows]
+    (and at least ``min_rows``); at most ``1 / share`` values.  By default a
+    key is hot when it outweighs the mean shuffle partition, or holds 1 % of
+    the rows.  One job reads the key column once."""
+    share = share or min(0.01, 1 / _tasks(df))
+    counted = Observation(f"rows_{uuid.uuid4().hex}")
+    rows = (df.where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+              .observe(counted, F.sum("__n").alias("total"))
+              .orderBy(F.desc("__n")).limit(int(1 / share) + 1).collect())
+    threshold = max(min_rows, share * (counted.get["total"] or 0))
+    return [r[0] for r in rows if r["__n"] >= threshold]
 
 
 def salted_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                hot: Sequence | None = None, salts: int = 32,
+                hot: Sequence | None = None, salts: int | None = None,
                 big_key: str | None = None) -> DataFrame:
     """Join ``big`` to ``lookup`` on ``key`` (``big_key`` on the large side
     when it is named differently), spreading the hot keys' rows."""
@@ -45,6 +54,7 @@ def salted_join(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
             return big.join(lookup, big[left_key] == lookup[key], how)
         return big.join(lookup, key, how)
     hot = list(hot)
+    salts = salts or max(32, _tasks(big))
     spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]),
                     F.lit(salts))
     big_s = big.withColumn(

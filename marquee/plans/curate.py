@@ -33,20 +33,23 @@ def family_counts(titles: DataFrame) -> dict[str | None, int]:
     return {r["meta_type"]: r["n"] for r in rows.collect()}
 
 
-def reorganise(warehouse: Warehouse, table: str = TITLES) -> DataFrame:
-    """Rewrite ``table`` partitioned by family with ten hash buckets on
-    start year, and swap the copy in after checking per-family counts.
+def reorganise(warehouse: Warehouse, table: str = TITLES,
+               loaded: str | None = None) -> DataFrame:
+    """Rewrite ``table`` (or the titles in ``loaded``) partitioned by family
+    with ten hash buckets on start year, and swap the copy in as ``table``
+    after checking per-family counts.
 
     If the staged copy's family counts differ from the source's, the job
     fails and the current table stays in place.
     """
-    source = warehouse.table(table)
+    source = warehouse.table(loaded or table)
     expected = family_counts(classify(source))
     staged = warehouse.stage(classify(source), table,
                              partition_by=["meta_type"],
                              bucketing=TITLE_BUCKETS)
     got = family_counts(warehouse.table(staged))
     if got != expected:
+        warehouse.spark.sql(f"DROP TABLE {warehouse.qualified(staged)}")
         raise SwapError(f"{table}: staged family counts {got} "
                         f"differ from the source's {expected}")
     warehouse.swap_in(staged, table, expected_rows=sum(expected.values()))
@@ -126,7 +129,9 @@ def write_distinct_genres(warehouse: Warehouse, titles: DataFrame,
     written as the dumps' own marker ``\\N``, so an empty genre and a null
     one stay apart when the table is read back."""
     return warehouse.write(distinct_genre_values(titles), table, fmt="csv",
-                           options={"nullValue": "\\N"})
+                           options={"nullValue": "\\N",
+                                    "ignoreLeadingWhiteSpace": "false",
+                                    "ignoreTrailingWhiteSpace": "false"})
 
 
 def genre_dimension_of(genres: DataFrame) -> DataFrame:
@@ -230,13 +235,25 @@ def person_title_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def akas_by_locale(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Alternative titles partitioned by region, then language.  Rows are
-    rebalanced on the two partition columns so the largest locales (the
-    world-wide region, a null language) are written by several tasks."""
+    """Alternative titles partitioned by region, then language.  Each of the
+    few locales that hold a large share of the rows (the world-wide region, a
+    null language) is dealt over several tasks and files."""
     wh = Warehouse.fresh(spark, "akas_by_locale")
     akas = loads.current_table(spark, source_dir, specs.AKAS)
     cols = [c for c in akas.columns if c not in ("region", "language")]
+    parts = 16
+    counts = akas.groupBy("region", "language").agg(
+        F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).limit(parts)
+    largest = counts.collect()
+    total = akas.count()
+    part = F.lit(0)
+    for row in largest:
+        if row["n"] * parts > total:
+            part = F.when(F.col("region").eqNullSafe(F.lit(row["region"]))
+                          & F.col("language").eqNullSafe(F.lit(row["language"])),
+                          F.pmod(F.hash("movie_id", "ordering"), F.lit(parts))
+                          ).otherwise(part)
     out = wh.write(akas.select(*cols, "region", "language"), "akas_by_locale",
                    partition_by=["region", "language"],
-                   spread=["region", "language"])
+                   spread=["region", "language", part])
     return out.select(*akas.columns)

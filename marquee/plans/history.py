@@ -17,6 +17,7 @@ from marquee import specs
 from marquee.functions.decode import decode_field
 from marquee.operators.current import distinct_versions
 from marquee.operators.merge import KeyedTable, dynamic_partition_overwrite
+from marquee.operators.steps import written
 from marquee.plans import loads
 from marquee.sources.raw import read_raw
 from marquee.warehouse import Warehouse
@@ -82,12 +83,12 @@ def extend_history(warehouse: Warehouse, table: str,
     """Add the versions of new deliveries (raw title rows) to a stored
     history table without rewriting closed versions.
 
-    Only the open versions are read back.  The open versions of the
-    titles a delivery touches are closed by its versions; one write with
-    dynamic partition overwrite replaces the open partition and fills the
-    partitions of the days these deliveries close, which no other delivery
-    writes.  Versions already in the history are skipped, so replaying a
-    delivery changes nothing.
+    Read back are the open versions and those closed since the delivery's
+    first day.  The open versions of the titles a delivery touches are closed
+    by its versions.  Closed versions are appended, so several deliveries can
+    close versions on one day, and then the open partition is replaced.
+    Versions already in the history are skipped: replaying a delivery, or one
+    that stopped between the two writes, changes nothing.
     """
     fresh = version_intervals(delivery).select(
         "id", "valid_from", "type", "primaryTitle", "runtimeMinutes")
@@ -97,7 +98,12 @@ def extend_history(warehouse: Warehouse, table: str,
                         spread=HISTORY_PARTITIONS)
         return warehouse.table(table).select(*HISTORY_COLUMNS)
     stored = warehouse.table(table)
-    known = stored.select("id", "valid_from")
+    since = fresh.agg(F.min("valid_from")).first()[0]
+    if since is None:
+        return stored.select(*HISTORY_COLUMNS)
+    recent = stored.where(F.col("is_current") | (
+        F.col("closed_day") >= F.date_format(F.lit(since), "yyyy-MM-dd")))
+    known = recent.select("id", "valid_from")
     new = fresh.join(known, ["id", "valid_from"], "left_anti")
     open_rows = stored.where(F.col("is_current")).select(
         "id", "valid_from", "type", "primaryTitle", "runtimeMinutes")
@@ -112,19 +118,28 @@ def extend_history(warehouse: Warehouse, table: str,
     rows = chained.select("id", "valid_from", nxt.alias("valid_to"),
                           nxt.isNull().alias("is_current"), "type",
                           "primaryTitle", "runtimeMinutes")
-    out = _stored_layout(rows).select(*stored.columns)
+    # kept apart from the table, which both writes change
+    out = written(_stored_layout(rows).select(*stored.columns), "history")
+    closed = recent.where(~F.col("is_current")).select("id", "valid_from")
+    out.where(~F.col("is_current")).join(
+        closed, ["id", "valid_from"], "left_anti").select(
+        *stored.columns).write.insertInto(warehouse.qualified(table))
     with dynamic_partition_overwrite(warehouse.spark):
-        out.write.insertInto(warehouse.qualified(table), overwrite=True)
+        out.where(F.col("is_current")).write.insertInto(
+            warehouse.qualified(table), overwrite=True)
     return warehouse.table(table).select(*HISTORY_COLUMNS)
 
 
 def title_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the version history of all titles (open versions apart from
-    closed ones, closed ones by the day that closed them) and read it
-    back."""
+    closed ones, closed ones by the day that closed them) and read it back.
+    The deliveries before July 2026 are stored first and the later ones added
+    to them."""
     wh = Warehouse.fresh(spark, "title_version_history")
     raw = read_raw(spark, source_dir, specs.TITLES)
-    return extend_history(wh, "title_history", raw)
+    early = F.col(specs.SNAPSHOT) < F.lit(AS_OF_DEFAULT)
+    extend_history(wh, "title_history", raw.where(early))
+    return extend_history(wh, "title_history", raw.where(~early))
 
 
 # -- per-day merge --------------------------------------------------------------

@@ -73,14 +73,16 @@ def load_table(spark: SparkSession, source_dir: str, spec: specs.TableSpec,
 
 
 def load_all(spark: SparkSession, source_dir: str, warehouse: Warehouse,
-             compat: bool = False, parallel: int = 4) -> dict[str, DataFrame]:
+             compat: bool = False, parallel: int = 4,
+             names: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Load the seven dumps, ``parallel`` of them at a time (their Spark
     jobs share the cluster), and raise the first failure once the running
     loads have finished.  Each load replaces its table through a staged
     copy, so a failed run leaves every table readable and a rerun is
-    idempotent."""
+    idempotent.  ``names`` gives other names to some of the tables."""
     def one(spec: specs.TableSpec) -> DataFrame:
-        return load_table(spark, source_dir, spec, warehouse, compat)
+        return load_table(spark, source_dir, spec, warehouse, compat,
+                          (names or {}).get(spec.table))
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {spec.table: pool.submit(one, spec)
                    for spec in specs.ALL_SPECS}

@@ -36,7 +36,9 @@ def features(curated: DataFrame, principals: DataFrame,
                            genres.alias("genre_list"))
                    .join(credits, "id", "left").join(alt, "id", "left")
                    .select("id", "meta_type", "adult", "genre_list",
-                           *[F.col(c).cast("double").alias(c) for c in NUMERIC]))
+                           *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                             if c in ("nb_credits", "nb_akas")
+                             else F.col(c).cast("double").alias(c) for c in NUMERIC]))
 
 
 def pipeline(seed: int = 7) -> Pipeline:

@@ -3,7 +3,8 @@ genre bridge and run the reports from the stored tables.
 
 Every write replaces its table through a staged copy, so running the
 refresh twice, or again after it stopped part-way, leaves the same tables
-as one clean run, and a stop never leaves a table unreadable.  The first
+as one clean run.  Titles are loaded under a name of their own, so the curated
+table stays in place until its new copy is ready.  The first
 failing step raises and stops the run.
 """
 
@@ -25,10 +26,12 @@ def refresh(spark: SparkSession, source_dir: str,
     """Run the refresh into ``warehouse`` and return the flagship report
     (movie-family titles per start year and genre, 2012-2022) read back."""
     loads.provision_catalog(warehouse)
-    loads.load_all(spark, source_dir, warehouse)
-    warehouse.write(reports.count_per_type(warehouse.table(curate.TITLES)),
+    loaded = f"{curate.TITLES}_loaded"
+    loads.load_all(spark, source_dir, warehouse, names={curate.TITLES: loaded})
+    warehouse.write(reports.count_per_type(warehouse.table(loaded)),
                     "titles_per_type")
-    titles = curate.reorganise(warehouse)
+    titles = curate.reorganise(warehouse, loaded=loaded)
+    spark.sql(f"DROP TABLE {warehouse.qualified(loaded)}")
     bridge = curate.build_bridge(warehouse)
     outputs = {
         "titles_per_family": reports.count_per_family(titles),

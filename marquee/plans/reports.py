@@ -354,17 +354,23 @@ def episodes_per_series_season(spark: SparkSession,
 def missing_episode_numbers(episodes: DataFrame) -> DataFrame:
     """Numbers 1..M absent from each season, M its largest number.
 
-    The candidate numbers are generated per season and the present ones
-    removed with an anti join keyed by (series, season, number), so even the
-    longest season is spread over all tasks."""
+    The candidate numbers are generated in blocks that are dealt over all
+    tasks, so one very large episode number needs no more memory, and the
+    present ones are removed with an anti join keyed by (series, season,
+    number)."""
     known = episodes.where(F.col("seasonNumber").isNotNull()
                            & F.col("episodeNumber").isNotNull())
     seasons = (known.groupBy("parent_movie", "seasonNumber")
                     .agg(F.max("episodeNumber").alias("__max"))
                     .where(F.col("__max") >= 1))
-    candidates = seasons.select(
-        "parent_movie", "seasonNumber",
-        F.explode(F.sequence(F.lit(1), F.col("__max"))).alias("episodeNumber"))
+    block = 10_000
+    blocks = seasons.select(
+        "parent_movie", "seasonNumber", "__max", F.explode(F.sequence(
+            F.lit(0), ((F.col("__max") - 1) / block).cast("int"))).alias("__block"))
+    first = F.col("__block") * block + 1
+    candidates = blocks.repartition("parent_movie", "seasonNumber", "__block").select(
+        "parent_movie", "seasonNumber", F.explode(F.sequence(
+            first, F.least("__max", first + (block - 1)))).alias("episodeNumber"))
     present = known.select(F.col("parent_movie").alias("__p"),
                            F.col("seasonNumber").alias("__s"),
                            F.col("episodeNumber").alias("__e")).distinct()
@@ -598,10 +604,16 @@ def known_for_not_credited(spark: SparkSession, source_dir: str) -> DataFrame:
                                     principals_of(spark, source_dir))
 
 
+#: A JSON array of strings and nothing else.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+STRING_LIST = rf"(?s)^\s*\[\s*(?:{_STRING}\s*(?:,\s*{_STRING}\s*)*+)?\]\s*\z"
+
+
 def character_names(principals_raw_current: DataFrame) -> DataFrame:
     """Credits and titles per character name, reading the characters
-    field as the JSON array of strings it encodes."""
-    names = F.from_json(F.col("characters"), "array<string>")
+    field as the JSON array of strings it encodes; other text names nobody."""
+    names = F.when(F.col("characters").rlike(STRING_LIST),
+                   F.from_json(F.col("characters"), "array<string>"))
     rows = principals_raw_current.select(
         "tconst", F.explode(F.array_distinct(names)).alias("character"))
     return (rows.where(F.col("character").isNotNull())

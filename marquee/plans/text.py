@@ -60,11 +60,12 @@ def aka_links(akas: DataFrame, titles: DataFrame,
     ``link`` is 'same' when its match key equals the key of the work's
     primary or original title, 'close' when the edit distance between keys
     is at most ``max_edit_share`` of the longer key (at least one edit), and
-    'different' otherwise (a translation or another name).  The comparison
-    stays within one title id, so the join is keyed by title."""
+    'different' otherwise (a translation or another name).  Titles of a work
+    that is not in ``titles`` are 'unknown work'.  The comparison stays within one title id, so the join is keyed by title."""
     work = titles.select(F.col("id").alias("movie_id"),
                          match_key("primaryTitle").alias("__k1"),
-                         match_key("originalTitle").alias("__k2"))
+                         match_key("originalTitle").alias("__k2"),
+                         F.lit(True).alias("__known"))
     rows = (akas.where(F.col("title").isNotNull())
                 .select("movie_id", "ordering", "title",
                         match_key("title").alias("match_key"))
@@ -79,7 +80,8 @@ def aka_links(akas: DataFrame, titles: DataFrame,
                          F.coalesce(F.length("__k1"), F.lit(0)),
                          F.coalesce(F.length("__k2"), F.lit(0)))
     allowed = F.greatest(F.lit(1), F.floor(longest * max_edit_share))
-    link = (F.when(distance == 0, "same")
+    link = (F.when(F.col("__known").isNull(), "unknown work")
+             .when(distance == 0, "same")
              .when(distance <= allowed, "close")
              .otherwise("different"))
     return rows.select("movie_id", "ordering", "title", "match_key",

@@ -35,8 +35,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only
-    when the session names none (local runs and tests)."""
-    current = checkpoint_root(spark, required=False)
+    when a local session names none.  On a cluster executors could not reach
+    such a folder, so there the setting is required."""
+    master = spark.conf.get("spark.master", "")
+    local = master.startswith("local") and not master.startswith("local-cluster")
+    current = checkpoint_root(spark, required=not local)
     if current:
         return current
     folder = tempfile.mkdtemp(prefix="marquee-ckpt-")

@@ -3,8 +3,9 @@ swap in only after a check, partition listings and table replacement.
 
 Every write goes to a uniquely named staging table first and replaces the
 target by rename only once the staged copy is complete and checked, so a job
-stopped part-way leaves the previous table readable and a rerun simply
-replaces it again.  Renaming a partitioned table in the session catalog keeps
+stopped part-way leaves the previous table in the catalog.  A stop between two
+renames leaves it under another name, from which the next look-up brings it
+back.  Renaming a partitioned table in the session catalog keeps
 the old partition locations, so each rename of a partitioned table is
 followed by ``MSCK REPAIR TABLE``; the old table is dropped last, after the
 new one has been read back whole.
@@ -13,6 +14,7 @@ new one has been read back whole.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -34,7 +36,8 @@ def _check_name(name: str) -> str:
 
 
 def _suffix() -> str:
-    return uuid.uuid4().hex[:10]
+    """A unique ending; later ones sort after earlier ones."""
+    return f"{time.time_ns():016x}{uuid.uuid4().hex[:6]}"
 
 
 @dataclass(frozen=True)
@@ -73,14 +76,33 @@ class Warehouse:
         return f"`{self.database}`.`{_check_name(table)}`"
 
     def exists(self, table: str) -> bool:
+        """Whether the table is there, after bringing it back if a stopped
+        swap left it renamed aside."""
+        return self._present(table) or self.recover(table)
+
+    def _present(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
+    def recover(self, table: str) -> bool:
+        """Rename the copy that a stopped swap set aside back to ``table``,
+        and tell whether there was one.  Copies left beside a present table
+        stay: they belong to the run that was stopped."""
+        aside = sorted(r["tableName"] for r in self.spark.sql(
+            f"SHOW TABLES IN `{self.database}` LIKE '{table}__old_*'").collect())
+        if not aside:
+            return False
+        self.spark.sql(f"ALTER TABLE {self.qualified(aside[-1])} "
+                       f"RENAME TO {self.qualified(table)}")
+        self.repair(table)
+        return True
+
     def table(self, table: str) -> DataFrame:
         """The table read through the catalog.  Its cached file listing is
         refreshed first: writers in other sessions (a streaming query runs
         each micro-batch in a cloned session) do not invalidate this
         session's cache."""
         name = self.qualified(table)
+        self.exists(table)
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
@@ -124,8 +146,6 @@ class Warehouse:
         """
         staged = f"{_check_name(table)}__stage_{_suffix()}"
         out = df
-        if observation is not None:
-            out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         if bucketing is not None:
             bucket_id = F.pmod(F.hash(F.col(bucketing.column)),
                                F.lit(bucketing.n))
@@ -134,6 +154,9 @@ class Warehouse:
             out = out.hint("rebalance", *keys).drop(BUCKET_COLUMN)
         elif spread:
             out = out.hint("rebalance", *spread)
+        if observation is not None:
+            # behind the shuffle, whose tasks may run again
+            out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = out.write.format(fmt).mode("errorifexists")
         for key, value in (options or {}).items():
             writer = writer.option(key, value)

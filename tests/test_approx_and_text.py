@@ -92,7 +92,7 @@ def test_aka_links(spark):
            for r in text.aka_links(akas, titles).collect()}
     assert got == {("tt1", 1): "same", ("tt1", 2): "close",
                    ("tt1", 3): "different", ("tt2", 1): "same",
-                   ("tt2", 2): "same", ("tt3", 1): "different"}
+                   ("tt2", 2): "same", ("tt3", 1): "unknown work"}
 
 
 def test_word_index_and_duplicates_match_python(spark, odd_dir):

@@ -153,7 +153,11 @@ class Warehouse:
             keys = [*partition_by, BUCKET_COLUMN]
             out = out.hint("rebalance", *keys).drop(BUCKET_COLUMN)
         elif spread:
-            out = out.hint("rebalance", *spread)
+            # the hint takes names only, so expressions become columns for it
+            extra = {f"__spread_{i}": c for i, c in enumerate(spread)
+                     if isinstance(c, Column)}
+            names = [c for c in spread if isinstance(c, str)]
+            out = out.withColumns(extra).hint("rebalance", *names, *extra).drop(*extra)
         if observation is not None:
             # behind the shuffle, whose tasks may run again
             out = out.observe(observation, F.count(F.lit(1)).alias("rows"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from itertools import count
@@ -44,7 +45,7 @@ class Tokens(dict):
     table of words is emptied when it holds ``limit`` of them.
     """
 
-    def __init__(self, rank_file: str, limit: int = 300_000):
+    def __init__(self, rank_file: str, limit: int = 600_000):
         super().__init__()
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank)
@@ -55,8 +56,11 @@ class Tokens(dict):
         self.limit = limit
 
     def encode(self, text: str) -> bytes:
-        ids = self.encoding.encode(text, allowed_special="all")
-        return np.array(ids, "<u4").tobytes()
+        if END_OF_TEXT in text:
+            ids = self.encoding.encode(text, allowed_special="all")
+        else:
+            ids = self.encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(" " + word)

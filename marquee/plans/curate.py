@@ -74,8 +74,16 @@ def build_bridge(warehouse: Warehouse, titles_table: str = TITLES,
     return bridge(warehouse, bridge_table)
 
 
-def bridge(warehouse: Warehouse, bridge_table: str = BRIDGE) -> DataFrame:
-    return warehouse.table(bridge_table).select("id", "genre")
+def bridge(warehouse: Warehouse, bridge_table: str = BRIDGE,
+           genre: str | None = None) -> DataFrame:
+    """The (id, genre) rows, or those of one ``genre``, for which only its
+    partition is read."""
+    rows = warehouse.table(bridge_table)
+    if genre is not None:
+        rows = rows.where(F.col("genre") == genre)
+        if genre:  # a partition value cannot be empty text
+            rows = rows.where(F.col(GENRE_PARTITION) == genre)
+    return rows.select("id", "genre")
 
 
 def prepare(spark: SparkSession, label: str, source_dir: str) -> Warehouse:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee import specs
 from marquee.functions.decode import decode_columns
 from marquee.operators.current import latest_per_key
-from marquee.sources.delimited import read_dump
+from marquee.sources.delimited import dump_files, read_dump
 from marquee.sources.raw import read_raw
 from marquee.warehouse import Warehouse
 
@@ -33,8 +33,13 @@ def current(raw: DataFrame, spec: specs.TableSpec, compat: bool = False,
 
 
 def current_table(spark: SparkSession, source_dir: str,
-                  spec: specs.TableSpec, compat: bool = False) -> DataFrame:
-    return current(read_raw(spark, source_dir, spec), spec, compat)
+                  spec: specs.TableSpec, compat: bool = False,
+                  files: bool = False) -> DataFrame:
+    """The typed current records of one dump, from Parquet or, with
+    ``files``, from tab-separated dump files."""
+    raw = (read_dump(spark, dump_files(source_dir, spec), spec) if files
+           else read_raw(spark, source_dir, spec))
+    return current(raw, spec, compat)
 
 
 def key_properties(spec: specs.TableSpec) -> dict[str, str]:
@@ -65,16 +70,17 @@ def provision_catalog(warehouse: Warehouse, compat: bool = False) -> None:
 
 def load_table(spark: SparkSession, source_dir: str, spec: specs.TableSpec,
                warehouse: Warehouse, compat: bool = False,
-               table: str | None = None) -> DataFrame:
+               table: str | None = None, files: bool = False) -> DataFrame:
     """Replace the typed table of ``spec`` with the current decoded rows."""
-    typed = current_table(spark, source_dir, spec, compat)
+    typed = current_table(spark, source_dir, spec, compat, files)
     return warehouse.write(typed, table or spec.table,
                            properties=key_properties(spec))
 
 
 def load_all(spark: SparkSession, source_dir: str, warehouse: Warehouse,
              compat: bool = False, parallel: int = 4,
-             names: dict[str, str] | None = None) -> dict[str, DataFrame]:
+             names: dict[str, str] | None = None,
+             files: bool = False) -> dict[str, DataFrame]:
     """Load the seven dumps, ``parallel`` of them at a time (their Spark
     jobs share the cluster), and raise the first failure once the running
     loads have finished.  Each load replaces its table through a staged
@@ -82,7 +88,7 @@ def load_all(spark: SparkSession, source_dir: str, warehouse: Warehouse,
     idempotent.  ``names`` gives other names to some of the tables."""
     def one(spec: specs.TableSpec) -> DataFrame:
         return load_table(spark, source_dir, spec, warehouse, compat,
-                          (names or {}).get(spec.table))
+                          (names or {}).get(spec.table), files)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {spec.table: pool.submit(one, spec)
                    for spec in specs.ALL_SPECS}

@@ -22,12 +22,15 @@ REPORTS = ("titles_per_type", "titles_per_family", "films_per_year",
 
 
 def refresh(spark: SparkSession, source_dir: str,
-            warehouse: Warehouse) -> DataFrame:
+            warehouse: Warehouse, files: bool = False) -> DataFrame:
     """Run the refresh into ``warehouse`` and return the flagship report
-    (movie-family titles per start year and genre, 2012-2022) read back."""
+    (movie-family titles per start year and genre, 2012-2022) read back.
+    With ``files``, ``source_dir`` holds the seven dumps as plain or gzipped
+    tab-separated files (``title.basics.tsv.gz`` and so on)."""
     loads.provision_catalog(warehouse)
     loaded = f"{curate.TITLES}_loaded"
-    loads.load_all(spark, source_dir, warehouse, names={curate.TITLES: loaded})
+    loads.load_all(spark, source_dir, warehouse, names={curate.TITLES: loaded},
+                   files=files)
     warehouse.write(reports.count_per_type(warehouse.table(loaded)),
                     "titles_per_type")
     titles = curate.reorganise(warehouse, loaded=loaded)

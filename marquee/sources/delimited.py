@@ -12,7 +12,8 @@ rows are spread over the cluster right after the scan so that decoding and
 everything downstream runs in parallel.
 
 The delivery time of a file's rows is a file-level attribute taken from its
-path (``delivery_us=<microseconds since the epoch>``).
+path (``delivery_us=<microseconds since the epoch>``), or else the time the
+file was last changed.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                  .option("ignoreTrailingWhiteSpace", "false")
                  .option("recursiveFileLookup", "true")
                  .csv(path)
-                 .select("line", F.col("_metadata.file_path").alias("file")))
+                 .select("line", F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.file_modification_time").alias("changed")))
 
 
 def read_dump(spark: SparkSession, path: str, spec: specs.TableSpec,
@@ -55,5 +57,12 @@ def read_dump(spark: SparkSession, path: str, spec: specs.TableSpec,
     micros = F.regexp_extract("file", DELIVERY_PATTERN, 1)
     cols = [F.get(fields, i).alias(name)
             for i, name in enumerate(spec.raw_columns)]
-    stamp = F.when(micros != "", F.timestamp_micros(micros.cast("bigint")))
+    stamp = F.when(micros != "", F.timestamp_micros(micros.cast("bigint"))
+                   ).otherwise(F.col("changed"))
     return spread.select(*cols, stamp.alias(specs.SNAPSHOT))
+
+
+def dump_files(source_dir: str, spec: specs.TableSpec) -> str:
+    """Where the files of one dump lie: ``title_basics`` arrives as
+    ``title.basics.tsv``, with ``.gz`` if compressed."""
+    return f"{source_dir.rstrip('/')}/{spec.raw_name.replace('_', '.', 1)}.tsv*"

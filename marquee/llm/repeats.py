@@ -216,12 +216,15 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id",
     other; rows without id stay as they are.
     """
     plain = docs.drop("n_words", "n_removed")
-    found = repeated_passages(docs, id_column, text_column, window)
+    # names that no column of the documents has
+    found = repeated_passages(docs, id_column, text_column, window).select(
+        F.col("doc").alias("__found_doc"), F.col("key").alias("__found_key"),
+        F.col("factors").alias("__factors"), F.col("windows").alias("__windows"))
     keyed = plain.withColumns({"__doc": F.col(id_column).cast("long"),
                                "__key": F.xxhash64(text_column)})
-    marked = keyed.join(found, (F.col("__doc") == found["doc"])
-                        & (F.col("__key") == found["key"]), "left").select(
-        *plain.columns, "factors", "windows")
+    marked = keyed.join(found, (F.col("__doc") == F.col("__found_doc"))
+                        & (F.col("__key") == F.col("__found_key")), "left").select(
+        *plain.columns, "__factors", "__windows")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                        for f in plain.schema.fields)
     return marked.mapInArrow(

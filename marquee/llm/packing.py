@@ -15,9 +15,8 @@ import base64
 import os
 import re
 import struct
-import zlib
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,9 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
 
+#: Pieces handed over at a time.
+BATCH = 2000
+
 #: White space runs whose split depends on more than the next word.
 _RUN = re.compile(r" \s|\s ")
 
@@ -80,28 +82,33 @@ class Tokens(dict):
 def token_pieces(docs: DataFrame, rank_file: str, window: int = 2048,
                  end_id: int = 1, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """(doc_id, start, length, ids_crc32, doc_tokens): every document, closed
-    by ``end_id``, cut into whole windows and a remainder."""
+    """(doc_id, start, length, doc_tokens, ids): every document, closed by
+    ``end_id``, cut into whole windows and a remainder.  ``ids`` holds the
+    piece's token ids as little-endian unsigned 32-bit numbers, which
+    ``numpy.frombuffer(ids, "<u4")`` reads."""
     end = np.array([end_id], "<u4").tobytes()
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()),
+                        ("length", pa.int64()), ("doc_tokens", pa.int64()),
+                        ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = Tokens(rank_file)
-        for batch in batches:
-            out = []
-            for doc, text in rows([batch]):
+
+        def pieces() -> Iterator[tuple]:
+            for doc, text in rows(batches):
                 ids = tokens.of(text or "") + end
                 for at in range(0, len(ids), 4 * window):
                     part = ids[at:at + 4 * window]
-                    out.append((doc, at // 4, len(part) // 4, zlib.crc32(part),
-                                len(ids) // 4))
-            columns = zip(*out) if out else [[]] * 5
+                    yield doc, at // 4, len(part) // 4, len(ids) // 4, part
+
+        found = pieces()
+        while out := list(islice(found, BATCH)):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in columns],
-                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                [pa.array(c, t) for c, t in zip(zip(*out), schema.types)],
+                schema=schema)
 
     return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(
-        cut, "doc_id long, start long, length long, ids_crc32 long, "
-             "doc_tokens long")
+        cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -200,7 +207,8 @@ def pack(pieces: DataFrame, window: int = 2048, grain: int = 16) -> DataFrame:
     before = parts.withColumn("before", F.sum("n").over(
         Window.partitionBy("bin").orderBy("salt")) - F.col("n")).drop("n")
     ranked = binned.withColumn("rank", F.row_number().over(
-        Window.partitionBy("bin", "salt").orderBy("doc_id", "start", "ids_crc32")))
+        Window.partitionBy("bin", "salt").orderBy(
+            "doc_id", "start", F.xxhash64(*pieces.columns))))
     numbered = ranked.join(before, ["bin", "salt"]).withColumn(
         "number", F.col("before") + F.col("rank") - 1)
     # the plan's size depends on the window only, never on the documents
@@ -216,8 +224,9 @@ def pack(pieces: DataFrame, window: int = 2048, grain: int = 16) -> DataFrame:
 
 def pack_documents(docs: DataFrame, rank_file: str,
                    window: int = 2048) -> DataFrame:
-    """Tokenise ``docs`` and pack them; null texts count as empty and leave
-    only the closing id, repeated rows are packed each."""
+    """Tokenise ``docs`` and pack them: one row per piece, with its token ids
+    and its place.  Null texts count as empty and leave only the closing id,
+    repeated rows are packed each."""
     return pack(token_pieces(docs, rank_file, window), window)
 
 
@@ -227,7 +236,8 @@ def byte_vocabulary() -> str:
 
 
 def packed_sequences(spark, sf_dir: str) -> DataFrame:
-    """Every document's pieces and their places in sequences of at most 2048
-    tokens."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"),
-                          byte_vocabulary())
+    """Every document's pieces, with a checksum of their token ids, and their
+    places in sequences of at most 2048 tokens."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return pack(token_pieces(docs, byte_vocabulary()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))

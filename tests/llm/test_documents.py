@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import os
 import random
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -145,8 +144,9 @@ def test_packing_round_trip(docs, rows, nothing):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for at in range(0, len(ids), 256):
             part = np.array(ids[at:at + 256], "<u4")
-            want[doc, at, len(part), zlib.crc32(part.tobytes()), len(ids)] += 1
-    assert Counter(tuple(r)[:5] for r in packed) == want
+            want[doc, at, len(part), len(ids), part.tobytes()] += 1
+    assert Counter((r.doc_id, r.start, r.length, r.doc_tokens, bytes(r.ids))
+                   for r in packed) == want
     sequences = defaultdict(list)
     for r in packed:
         sequences[r.sequence_id].append((r.offset, r.length))

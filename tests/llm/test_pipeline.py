@@ -10,6 +10,7 @@ def test_pipeline_on_odd_rows(spark, odd_dir):
     assert packed.count() > 0
     per_sequence = packed.groupBy("sequence_id").agg({"length": "sum"})
     assert per_sequence.where("`sum(length)` > 2048").isEmpty()
+    assert packed.where("length(ids) != 4 * length").isEmpty()
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     ids = packed.select("doc_id").distinct()
     assert ids.join(docs, ids["doc_id"].eqNullSafe(docs["doc_id"]), "left_anti").isEmpty()

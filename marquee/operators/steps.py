@@ -10,6 +10,7 @@ have an expiry rule.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,8 +19,10 @@ from marquee.session import ensure_checkpoint_dir
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as a Parquet table and read back.
+def written(df: DataFrame, label: str,
+            partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` written as a Parquet table and read back.  Columns to partition
+    by come last in ``df``.
 
     Shuffle files of the write are of no use once the table exists, so Spark
     is asked to delete them at the end of the write instead of keeping them
@@ -30,7 +33,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -151,16 +151,20 @@ def merge_deliveries(spark: SparkSession, raw_titles: DataFrame,
     time in the given order (delivery order by default).
 
     A row replaces the stored record of its key only if it was delivered
-    later; replaying a day changes nothing.  Each day is appended to the
+    later; replaying a day changes nothing.  One pass over the deliveries
+    first puts each day in files of its own.  Each day is appended to the
     table's change log and folded into the base every few days (see
     :class:`~marquee.operators.merge.KeyedTable`).
     """
     target = KeyedTable(warehouse, table, key="id")
+    by_day = written(raw_titles.withColumn("__day", F.unix_micros(specs.SNAPSHOT))
+                               .hint("rebalance", "__day"), "deliveries", ["__day"])
     if days is None:
-        days = [r[0] for r in raw_titles.select(specs.SNAPSHOT).distinct()
-                                        .orderBy(specs.SNAPSHOT).collect()]
+        days = [r[0] for r in by_day.select(specs.SNAPSHOT).distinct()
+                                    .orderBy(specs.SNAPSHOT).collect()]
     for day in days:
-        delivery = raw_titles.where(F.col(specs.SNAPSHOT) == F.lit(day))
+        delivery = by_day.where(F.col("__day").eqNullSafe(
+            F.unix_micros(F.lit(day).cast("timestamp")))).drop("__day")
         target.upsert(loads.decode(delivery, specs.TITLES))
     return target.read()
 

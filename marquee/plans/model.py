@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.steps import written
 from marquee.plans import reports
 
 NUMERIC = ["startYear", "runtimeMinutes", "nb_credits", "nb_akas"]
@@ -41,13 +42,13 @@ def features(curated: DataFrame, principals: DataFrame,
                              else F.col(c).cast("double").alias(c) for c in NUMERIC]))
 
 
-def pipeline(seed: int = 7) -> Pipeline:
+def pipeline(nb_genres: int, seed: int = 7) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="meta_type", outputCol="family_ix",
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["family_ix"], outputCols=["family_vec"]),
         CountVectorizer(inputCol="genre_list", outputCol="genre_vec",
-                        binary=True, minDF=1.0),
+                        binary=True, minDF=1.0, vocabSize=max(1, nb_genres)),
         Imputer(inputCols=NUMERIC, outputCols=[f"{c}_f" for c in NUMERIC],
                 strategy="median"),
         VectorAssembler(inputCols=["family_vec", "genre_vec", "adult"]
@@ -63,13 +64,15 @@ def labelled(spark: SparkSession, source_dir: str):
                      reports.akas_of(spark, source_dir))
     ratings = reports.ratings_of(spark, source_dir).select(
         "id", F.col("averageRating").cast("double").alias("averageRating"))
-    rows = feats.join(ratings, "id", "left")
+    # every fitting stage reads the features again
+    rows = written(feats.join(ratings, "id", "left"), "title-features")
     return (rows.where(F.col("averageRating").isNotNull()),
             rows.where(F.col("averageRating").isNull()))
 
 
 def train(rated: DataFrame, seed: int = 7) -> PipelineModel:
-    return pipeline(seed).fit(rated)
+    genres = rated.select(F.explode("genre_list")).distinct().count()
+    return pipeline(genres, seed).fit(rated)
 
 
 def held_out_rmse(rated: DataFrame, seed: int = 7) -> tuple[float, float]:

@@ -7,27 +7,23 @@ lives in a checkpoint, so a stopped job resumes where it left off, and
 because the merge is idempotent a batch replayed after a failure changes
 nothing.
 
-Family counts are maintained with a keyed state per title (its current
-delivery time and family): a title whose type changes between versions
-moves from one family to the other as a -1/+1 pair, and the deltas of each
-micro-batch are added to the previous counts into a snapshot keyed by batch
-id, which a replayed batch simply rewrites.
+Family counts come from a table of the same kind that holds only each title's
+current family, so a title whose type changes between versions moves from one
+family to the other.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee import specs
 from marquee.functions.decode import decode_columns
 from marquee.functions.family import family_of
-from marquee.operators.merge import KeyedTable, dynamic_partition_overwrite
+from marquee.operators.merge import KeyedTable
 from marquee.sources.raw import raw_path, raw_schema
 from marquee.warehouse import Warehouse
 
@@ -69,12 +65,14 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
 def ingest_current(spark: SparkSession, path: str, spec: specs.TableSpec,
                    warehouse: Warehouse, table: str, key: str,
                    checkpoint: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   columns: Sequence[Column] | None = None) -> DataFrame:
     """Consume every delivery available under ``path`` and keep ``table``
-    holding each key's latest decoded record."""
+    holding each key's latest record: the decoded fields, or ``columns`` of
+    the raw rows."""
     target = KeyedTable(warehouse, table, key=key)
     decoded = read_deliveries(spark, path, spec, max_files_per_trigger).select(
-        *decode_columns(spec))
+        *(columns or decode_columns(spec)))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         target.upsert(batch)
@@ -82,7 +80,7 @@ def ingest_current(spark: SparkSession, path: str, spec: specs.TableSpec,
     ckpt = checkpoint or f"{warehouse.location}/_checkpoints/{table}"
     _run(decoded.writeStream.foreachBatch(merge_batch), ckpt)
     if not warehouse.exists(table):
-        empty = spark.createDataFrame([], spec.ddl)
+        empty = spark.createDataFrame([], decoded.schema)
         warehouse.write(empty, table)
     return target.read()
 
@@ -103,80 +101,20 @@ def stream_ratings_current(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- family counts ----------------------------------------------------------------
 
-DELTA_SCHEMA = "meta_type string, delta long"
-FAMILY_STATE_SCHEMA = "ts timestamp, family string"
-
-
-def family_moves(key, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per title: compare the newest version in this batch with the stored
-    one and emit the family count changes it implies."""
-    frames = list(batches)
-    rows = pd.concat(frames) if len(frames) > 1 else frames[0]
-    newest = rows.loc[rows["snapshot_ts"].idxmax()]
-    old_ts, old_family = state.get if state.exists else (None, None)
-    if old_ts is not None and pd.Timestamp(old_ts) >= pd.Timestamp(
-            newest["snapshot_ts"]):
-        return
-    family = newest["meta_type"]
-    state.update((newest["snapshot_ts"], family))
-    if old_ts is None:
-        yield pd.DataFrame({"meta_type": [family], "delta": [1]})
-    elif old_family != family:
-        yield pd.DataFrame({"meta_type": [old_family, family],
-                            "delta": [-1, 1]})
-
-
 def maintain_family_counts(spark: SparkSession, path: str,
-                           warehouse: Warehouse, table: str = "family_counts",
+                           warehouse: Warehouse, table: str = "title_families",
                            checkpoint: str | None = None,
                            max_files_per_trigger: int | None = None
                            ) -> DataFrame:
-    """Keep title counts per family current while deliveries stream in."""
-    titles = read_deliveries(spark, path, specs.TITLES, max_files_per_trigger)
-    typed = titles.select(F.col("tconst").alias("id"), specs.SNAPSHOT,
-                          family_of(F.when(F.col("titleType") != "\\N",
-                                           F.col("titleType")))
-                          .alias("meta_type"))
-    deltas = typed.groupBy("id").applyInPandasWithState(
-        family_moves, DELTA_SCHEMA, FAMILY_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-    def apply_deltas(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("meta_type").agg(F.sum("delta").alias("d"))
-        if warehouse.exists(table):
-            snaps = warehouse.table(table).where(F.col("batch_id") < batch_id)
-            last = snaps.agg(F.max("batch_id").alias("batch_id"))
-            prev = snaps.join(last, "batch_id").select("meta_type",
-                                                       "nb_record")
-        else:
-            prev = spark.createDataFrame([], "meta_type string, nb_record long")
-        counts = (prev.join(change, "meta_type", "full")
-                      .select("meta_type",
-                              (F.coalesce("nb_record", F.lit(0))
-                               + F.coalesce("d", F.lit(0)))
-                              .cast("bigint").alias("nb_record"),
-                              F.lit(batch_id).cast("bigint").alias("batch_id")))
-        if not warehouse.exists(table):
-            warehouse.write(counts, table, partition_by=["batch_id"])
-            return
-        with dynamic_partition_overwrite(spark):
-            counts.write.insertInto(warehouse.qualified(table), overwrite=True)
-
-    ckpt = checkpoint or f"{warehouse.location}/_checkpoints/{table}"
-    _run(deltas.writeStream.outputMode("append").foreachBatch(apply_deltas),
-         ckpt)
-    if not warehouse.exists(table):
-        return spark.createDataFrame([], "meta_type string, nb_record long")
-    return current_family_counts(warehouse, table)
-
-
-def current_family_counts(warehouse: Warehouse,
-                          table: str = "family_counts") -> DataFrame:
-    snaps = warehouse.table(table)
-    last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return (snaps.join(last, "batch_id").where(F.col("nb_record") > 0)
-                 .select("meta_type", "nb_record"))
+    """Keep each title's current family while deliveries stream in, and count
+    the titles of every family."""
+    family = family_of(F.when(F.col("titleType") != "\\N", F.col("titleType")))
+    families = ingest_current(
+        spark, path, specs.TITLES, warehouse, table, "id", checkpoint,
+        max_files_per_trigger,
+        columns=[F.col("tconst").alias("id"), F.col(specs.SNAPSHOT),
+                 family.alias("meta_type")])
+    return families.groupBy("meta_type").agg(F.count(F.lit(1)).alias("nb_record"))
 
 
 def stream_family_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -191,7 +191,8 @@ def pack(pieces: DataFrame, window: int = 2048, grain: int = 16) -> DataFrame:
     binned = written(
         pieces.withColumn("bin", F.ceil(F.col("length") / grain))
               .withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"),
-                                         F.lit(salts))), "pieces")
+                                         F.lit(salts)))
+              .withColumn("piece", F.monotonically_increasing_id()), "pieces")
     parts = binned.groupBy("bin", "salt").agg(F.count(F.lit(1)).alias("n"))
     histogram = {r["bin"]: r["n"] for r in
                  parts.groupBy("bin").agg(F.sum("n").alias("n")).collect()}
@@ -206,9 +207,10 @@ def pack(pieces: DataFrame, window: int = 2048, grain: int = 16) -> DataFrame:
         places, "bin long, low long, high long, sequence long, slot long")
     before = parts.withColumn("before", F.sum("n").over(
         Window.partitionBy("bin").orderBy("salt")) - F.col("n")).drop("n")
-    ranked = binned.withColumn("rank", F.row_number().over(
-        Window.partitionBy("bin", "salt").orderBy(
-            "doc_id", "start", F.xxhash64(*pieces.columns))))
+    # token ids stay behind until every piece has its place
+    ranked = binned.select("piece", "bin", "salt", "length", F.row_number().over(
+        Window.partitionBy("bin", "salt").orderBy("doc_id", "start", "piece"))
+        .alias("rank"))
     numbered = ranked.join(before, ["bin", "salt"]).withColumn(
         "number", F.col("before") + F.col("rank") - 1)
     # the plan's size depends on the window only, never on the documents
@@ -217,9 +219,9 @@ def pack(pieces: DataFrame, window: int = 2048, grain: int = 16) -> DataFrame:
     placed = placed.withColumn("sequence_id",
                                F.col("sequence") + F.col("number") - F.col("low"))
     ahead = Window.partitionBy("sequence_id").orderBy("slot")
-    return placed.withColumn(
-        "offset", F.sum("length").over(ahead) - F.col("length")).select(
-        *pieces.columns, "sequence_id", "offset")
+    found = placed.select("piece", "sequence_id", (
+        F.sum("length").over(ahead) - F.col("length")).alias("offset"))
+    return binned.join(found, "piece").select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, rank_file: str,

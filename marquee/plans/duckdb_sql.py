@@ -482,18 +482,21 @@ DAILY_VOTES_ADDED_SQL = (
 # -- load-impact profile -------------------------------------------------------
 
 
+def _unparsable(f) -> str:
+    """Condition for text that should be a number or flag and is none."""
+    c = f'"{f.source}"'
+    decoded = {specs.INT: _int, specs.UINT: _uint, specs.FLOAT: _float,
+               specs.FLAG: _flag, specs.UINT_TRIM: lambda x: _uint(x, trim=True)}
+    if f.kind not in decoded:
+        return "false"
+    return (f"({c} IS NOT NULL AND {c} <> {NULL} AND {c} <> '' "
+            f"AND ({decoded[f.kind](c)}) IS NULL)")
+
+
 def _profile_column(table: str, f) -> str:
     c = f'"{f.source}"'
     numeric = f.kind in specs.NUMERIC_KINDS or f.kind == specs.FLAG
-    decoded = {specs.INT: _int, specs.UINT: _uint, specs.FLOAT: _float,
-               specs.FLAG: _flag}
-    if numeric:
-        dec = (_uint(c, trim=True) if f.kind == specs.UINT_TRIM
-               else decoded[f.kind](c))
-        unparsable = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> {NULL} "
-                      f"AND {c} <> '' AND ({dec}) IS NULL)")
-    else:
-        unparsable = "CAST(0 AS BIGINT)"
+    unparsable = f"count(*) FILTER (WHERE {_unparsable(f)})"
     if f.width is None or numeric:
         over = "CAST(0 AS BIGINT)"
     elif f.kind in specs.LIST_KINDS:
@@ -516,3 +519,66 @@ def _load_quality_profile_sql() -> str:
 
 
 LOAD_QUALITY_PROFILE_SQL = _load_quality_profile_sql()
+
+# -- single records and fields -----------------------------------------------------
+
+
+def _record(spec) -> str:
+    key, *position = spec.raw_key
+    return (f"'{spec.raw_name}' AS table_name, {key} AS record_key, "
+            f"{position[0] if position else 'CAST(NULL AS VARCHAR)'} AS ordering, "
+            "snapshot_ts")
+
+
+def _field_changes(spec, column: str) -> str:
+    keys = ", ".join(spec.raw_key)
+    return (f"SELECT {_record(spec)}, '{column}' AS column_name, old_value, new_value "
+            f"FROM (SELECT {keys}, snapshot_ts, {_txt(column)} AS new_value, "
+            f"lag({_txt(column)}) OVER w AS old_value, row_number() OVER w AS n FROM "
+            f"(SELECT DISTINCT * FROM {spec.raw_name}) WINDOW w AS (PARTITION BY {keys} "
+            "ORDER BY snapshot_ts)) WHERE n > 1 AND old_value IS DISTINCT FROM new_value")
+
+
+CATALOGUE_CHANGE_LOG_SQL = " UNION ALL ".join(
+    _field_changes(s, c) for s in specs.ALL_SPECS for c in s.raw_columns
+    if c not in s.raw_key)
+FAULTY_FIELDS_SQL = " UNION ALL ".join(
+    f"SELECT {_record(s)}, '{f.source}' AS column_name, CASE WHEN \"{f.source}\" IS NULL "
+    f"THEN 'missing' ELSE 'unparsable' END AS issue, \"{f.source}\" AS value FROM "
+    f"(SELECT DISTINCT * FROM {s.raw_name}) WHERE \"{f.source}\" IS NULL OR "
+    f"{_unparsable(f)}" for s in specs.ALL_SPECS for f in s.fields)
+
+# -- seasons, decades, best films and filmographies ---------------------------------
+
+TITLES_BY_DECADE_AND_FAMILY_SQL = (
+    f"WITH {CURATED_CTE}, {RATINGS_CTE}, r AS (SELECT *, id IN (SELECT id FROM ratings) "
+    "AS rated FROM curated) SELECT CAST(floor(startYear / 10) * 10 AS INTEGER) AS decade, "
+    "meta_type, count(*) AS nb_titles, count(*) FILTER (WHERE rated) AS nb_rated, "
+    "count(*) FILTER (WHERE rated) / count(*) AS rated_share FROM r GROUP BY 1, 2")
+SEASON_RATINGS_SQL = (
+    f"WITH {TITLES_CTE}, {RATINGS_CTE}, {EPISODES_CTE}, s AS (SELECT parent_movie, "
+    "seasonNumber, count(*) AS nb_rated, avg(CAST(averageRating AS DOUBLE)) AS "
+    "mean_rating FROM episodes e JOIN ratings r ON e.movie_id = r.id WHERE parent_movie "
+    "IS NOT NULL AND seasonNumber IS NOT NULL AND averageRating IS NOT NULL GROUP BY 1, 2) "
+    "SELECT parent_movie, seasonNumber, primaryTitle AS series_title, nb_rated, "
+    "mean_rating, lag(mean_rating) OVER (PARTITION BY parent_movie ORDER BY seasonNumber) "
+    "AS previous_rating FROM s LEFT JOIN titles ON id = parent_movie")
+TOP_RATED_FILMS_SQL = (
+    f"WITH {CURATED_CTE}, {RATINGS_CTE}, f AS (SELECT id, primaryTitle, startYear, "
+    "averageRating, numVotes, CAST(averageRating AS DOUBLE) AS r FROM curated JOIN ratings "
+    "USING (id) WHERE meta_type = 'movie' AND averageRating IS NOT NULL AND numVotes IS "
+    "NOT NULL), s AS (SELECT *, (numVotes * r + 100 * (SELECT avg(r) FROM f)) / "
+    "(numVotes + 100) AS score FROM f) SELECT CAST(row_number() OVER (ORDER BY score DESC, "
+    "numVotes DESC, id) AS INTEGER) AS rank, id, primaryTitle, startYear, averageRating, "
+    "numVotes, score FROM s QUALIFY rank <= 250")
+FILMOGRAPHIES_SQL = (
+    f"WITH {TITLES_CTE}, {RATINGS_CTE}, {PERSONS_CTE}, cur AS ("
+    + _latest("title_principals", "tconst, ordering") + "), c AS (SELECT nconst, tconst, "
+    f"{_txt('category')} AS category, CASE WHEN json_valid(characters) AND "
+    "json_type(characters) = 'ARRAY' THEN CAST(json_transform(characters, "
+    f"'[\"VARCHAR\"]') AS VARCHAR[]) ELSE [] END AS names FROM cur WHERE nconst <> {NULL}), "
+    "g AS (SELECT nconst, tconst, list_sort(list_distinct(list(category))) AS categories, "
+    "list_sort(list_distinct(flatten(list(names)))) AS characters FROM c GROUP BY 1, 2) "
+    "SELECT nconst AS person_id, p.name, tconst AS movie_id, t.primaryTitle, t.startYear, "
+    "categories, characters, r.averageRating FROM g LEFT JOIN persons p ON p.id = nconst "
+    "LEFT JOIN titles t ON t.id = tconst LEFT JOIN ratings r ON r.id = tconst")

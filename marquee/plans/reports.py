@@ -230,6 +230,43 @@ def missing_ratings_by_family(spark: SparkSession,
                                       ratings_of(spark, source_dir))
 
 
+def rated_share_per_decade(curated: DataFrame, ratings: DataFrame) -> DataFrame:
+    ids = ratings.select(F.col("id").alias("__rid")).distinct()
+    decade = (F.floor(F.col("startYear") / 10) * 10).cast("int")
+    out = (curated.join(ids, curated["id"] == ids["__rid"], "left")
+                  .groupBy(decade.alias("decade"), "meta_type")
+                  .agg(_count().alias("nb_titles"), F.count("__rid").alias("nb_rated")))
+    return out.withColumn("rated_share", F.col("nb_rated") / F.col("nb_titles"))
+
+
+def titles_by_decade_and_family(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles per release decade and family, and the share of them rated."""
+    return rated_share_per_decade(curated_of(spark, source_dir),
+                                  ratings_of(spark, source_dir))
+
+
+def best_rated_films(curated: DataFrame, ratings: DataFrame, k: int = 250,
+                     m: int = 100) -> DataFrame:
+    """The ``k`` films of the highest score: their rating, drawn towards the
+    mean of all films as if ``m`` more votes had given that mean."""
+    films = rated(curated.where(F.col("meta_type") == "movie"), ratings).where(
+        F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull())
+    rating = F.col("averageRating").cast("double")
+    mean = films.agg(F.avg(rating)).scalar()
+    score = (F.col("numVotes") * rating + m * mean) / (F.col("numVotes") + m)
+    order = [F.desc("score"), F.desc("numVotes"), F.asc("id")]
+    best = films.select("id", "primaryTitle", "startYear", "averageRating", "numVotes",
+                        score.alias("score")).orderBy(*order).limit(k)
+    # only the k rows chosen are numbered in one task
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+
+
+def top_rated_films(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 250 best-rated films by a score that few votes alone cannot raise."""
+    return best_rated_films(curated_of(spark, source_dir),
+                            ratings_of(spark, source_dir))
+
+
 def histogram_of_ratings(ratings: DataFrame) -> DataFrame:
     rows = ratings.where(F.col("averageRating").isNotNull())
     return (rows.groupBy(F.floor("averageRating").cast("int").alias("bucket"))
@@ -351,6 +388,30 @@ def episodes_per_series_season(spark: SparkSession,
                                titles_of(spark, source_dir))
 
 
+def ratings_per_season(episodes: DataFrame, ratings: DataFrame,
+                       titles: DataFrame) -> DataFrame:
+    scores = ratings.where(F.col("averageRating").isNotNull()).select(
+        F.col("id").alias("movie_id"), F.col("averageRating").cast("double").alias("r"))
+    seasons = (episodes.where(F.col("parent_movie").isNotNull()
+                              & F.col("seasonNumber").isNotNull())
+                       .join(scores, "movie_id").groupBy("parent_movie", "seasonNumber")
+                       .agg(_count().alias("nb_rated"), F.avg("r").alias("mean_rating")))
+    before = Window.partitionBy("parent_movie").orderBy("seasonNumber")
+    series = titles.select(F.col("id").alias("parent_movie"),
+                           F.col("primaryTitle").alias("series_title"))
+    return (seasons.withColumn("previous_rating", F.lag("mean_rating").over(before))
+                   .join(series, "parent_movie", "left")
+                   .select("parent_movie", "seasonNumber", "series_title", "nb_rated",
+                           "mean_rating", "previous_rating"))
+
+
+def season_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean episode rating of each season, next to the season before."""
+    return ratings_per_season(episodes_of(spark, source_dir),
+                              ratings_of(spark, source_dir),
+                              titles_of(spark, source_dir))
+
+
 def missing_episode_numbers(episodes: DataFrame) -> DataFrame:
     """Numbers 1..M absent from each season, M its largest number.
 
@@ -609,11 +670,16 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 STRING_LIST = rf"(?s)^\s*\[\s*(?:{_STRING}\s*(?:,\s*{_STRING}\s*)*+)?\]\s*\z"
 
 
+def listed_names(characters: Column) -> Column:
+    """The names in a characters field, read as the JSON array of strings it
+    encodes; null for other text, which names nobody."""
+    return F.when(characters.rlike(STRING_LIST),
+                  F.from_json(characters, "array<string>"))
+
+
 def character_names(principals_raw_current: DataFrame) -> DataFrame:
-    """Credits and titles per character name, reading the characters
-    field as the JSON array of strings it encodes; other text names nobody."""
-    names = F.when(F.col("characters").rlike(STRING_LIST),
-                   F.from_json(F.col("characters"), "array<string>"))
+    """Credits and titles per character name."""
+    names = listed_names(F.col("characters"))
     rows = principals_raw_current.select(
         "tconst", F.explode(F.array_distinct(names)).alias("character"))
     return (rows.where(F.col("character").isNotNull())

@@ -6,7 +6,8 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import curate, duckdb_sql as S, loads, reports
+from marquee.plans import (changes, curate, duckdb_sql as S, filmographies, loads,
+                           quarantine, reports)
 from tests.compare import assert_same
 
 CASES = {
@@ -86,6 +87,13 @@ CASES = {
     "person_title_bridge": (curate.person_title_bridge,
                             S.PERSON_TITLE_BRIDGE_SQL),
     "akas_by_locale": (curate.akas_by_locale, S.AKAS_BY_LOCALE_SQL),
+    "titles_by_decade_and_family": (reports.titles_by_decade_and_family,
+                                    S.TITLES_BY_DECADE_AND_FAMILY_SQL),
+    "season_ratings": (reports.season_ratings, S.SEASON_RATINGS_SQL),
+    "top_rated_films": (reports.top_rated_films, S.TOP_RATED_FILMS_SQL),
+    "filmographies": (filmographies.filmographies, S.FILMOGRAPHIES_SQL),
+    "catalogue_change_log": (changes.catalogue_change_log, S.CATALOGUE_CHANGE_LOG_SQL),
+    "quarantine_bad_records": (quarantine.quarantine_bad_records, S.FAULTY_FIELDS_SQL),
 }
 
 

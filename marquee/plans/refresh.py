@@ -11,9 +11,12 @@ failing step raises and stops the run.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee import specs
 from marquee.plans import curate, loads, reports
 from marquee.warehouse import Warehouse
 
@@ -56,3 +59,26 @@ def refresh(spark: SparkSession, source_dir: str,
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole refresh into a fresh warehouse database."""
     return refresh(spark, source_dir, Warehouse.fresh(spark, "full_refresh"))
+
+
+def column_figures(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``table``, delivery time left out: its rows, the
+    values that are not null, and the distinct ones among them."""
+    columns = [c for c in table.columns if c != specs.SNAPSHOT]
+    wide = table.agg(F.count(F.lit(1)).alias("nb_rows"), *[
+        F.struct(F.lit(c).alias("column_name"), F.count(c).alias("nb_filled"),
+                 F.count_distinct(c).alias("nb_distinct")).alias(c) for c in columns])
+    return wide.select("nb_rows", F.explode(F.array(*columns)).alias("figures")).select(
+        F.lit(name).alias("table_name"), "figures.column_name", "nb_rows",
+        "figures.nb_filled", "figures.nb_distinct")
+
+
+def catalogue_from_dump_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a new warehouse from the seven dump files, plain or gzipped, and
+    report what each column of its stored tables holds."""
+    wh = Warehouse.fresh(spark, "catalogue")
+    refresh(spark, source_dir, wh, files=True)
+    tables = {spec.table: wh.table(spec.table) for spec in specs.ALL_SPECS}
+    tables[curate.BRIDGE] = curate.bridge(wh)
+    return reduce(DataFrame.unionByName, [
+        column_figures(table, name) for name, table in tables.items()])

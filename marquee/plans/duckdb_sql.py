@@ -582,3 +582,18 @@ FILMOGRAPHIES_SQL = (
     "SELECT nconst AS person_id, p.name, tconst AS movie_id, t.primaryTitle, t.startYear, "
     "categories, characters, r.averageRating FROM g LEFT JOIN persons p ON p.id = nconst "
     "LEFT JOIN titles t ON t.id = tconst LEFT JOIN ratings r ON r.id = tconst")
+
+
+def _recent_film_genres(deliveries: str, later: str) -> str:
+    return (f"SELECT startYear, unnest(genres) AS genre, {later} AS later FROM (SELECT *, "
+            f"{FAMILY_CASE} AS meta_type FROM (SELECT {_titles_select()} FROM (SELECT * FROM "
+            f"title_basics WHERE {deliveries} QUALIFY row_number() OVER (PARTITION BY tconst "
+            "ORDER BY snapshot_ts DESC) = 1))) WHERE meta_type = 'movie' AND startYear "
+            "BETWEEN 2012 AND 2022 AND genres IS NOT NULL")
+
+
+FILMS_BEFORE_AND_AFTER_JULY_SQL = (
+    "SELECT startYear, genre, count(*) FILTER (WHERE NOT later) AS nb_before, count(*) "
+    "FILTER (WHERE later) AS nb_after FROM (" + _recent_film_genres(
+        "snapshot_ts <= TIMESTAMPTZ '2026-07-01 00:00:00+00'", "false") + " UNION ALL "
+    + _recent_film_genres("true", "true") + ") GROUP BY 1, 2")

@@ -34,12 +34,12 @@ def current(raw: DataFrame, spec: specs.TableSpec, compat: bool = False,
 
 def current_table(spark: SparkSession, source_dir: str,
                   spec: specs.TableSpec, compat: bool = False,
-                  files: bool = False) -> DataFrame:
+                  files: bool = False, as_of=None) -> DataFrame:
     """The typed current records of one dump, from Parquet or, with
     ``files``, from tab-separated dump files."""
     raw = (read_dump(spark, dump_files(source_dir, spec), spec) if files
            else read_raw(spark, source_dir, spec))
-    return current(raw, spec, compat)
+    return current(raw, spec, compat, as_of)
 
 
 def key_properties(spec: specs.TableSpec) -> dict[str, str]:
@@ -70,17 +70,30 @@ def provision_catalog(warehouse: Warehouse, compat: bool = False) -> None:
 
 def load_table(spark: SparkSession, source_dir: str, spec: specs.TableSpec,
                warehouse: Warehouse, compat: bool = False,
-               table: str | None = None, files: bool = False) -> DataFrame:
+               table: str | None = None, files: bool = False,
+               as_of=None) -> DataFrame:
     """Replace the typed table of ``spec`` with the current decoded rows."""
-    typed = current_table(spark, source_dir, spec, compat, files)
+    typed = current_table(spark, source_dir, spec, compat, files, as_of)
     return warehouse.write(typed, table or spec.table,
                            properties=key_properties(spec))
 
 
+def update_table(deliveries: DataFrame, spec: specs.TableSpec, warehouse: Warehouse,
+                 table: str | None = None) -> DataFrame:
+    """Bring the typed table of ``spec`` up to date with newly delivered raw
+    rows; of each record the latest delivery stays.  The result is stored as
+    ``table`` if that is given."""
+    stored = warehouse.table(spec.table)
+    new = current(deliveries, spec)
+    merged = latest_per_key(stored.select(new.columns).unionByName(new), spec.key)
+    return warehouse.write(merged, table or spec.table,
+                           properties=key_properties(spec))
+
+
 def load_all(spark: SparkSession, source_dir: str, warehouse: Warehouse,
              compat: bool = False, parallel: int = 4,
              names: dict[str, str] | None = None,
-             files: bool = False) -> dict[str, DataFrame]:
+             files: bool = False, as_of=None) -> dict[str, DataFrame]:
     """Load the seven dumps, ``parallel`` of them at a time (their Spark
     jobs share the cluster), and raise the first failure once the running
     loads have finished.  Each load replaces its table through a staged
@@ -88,7 +101,7 @@ def load_all(spark: SparkSession, source_dir: str, warehouse: Warehouse,
     idempotent.  ``names`` gives other names to some of the tables."""
     def one(spec: specs.TableSpec) -> DataFrame:
         return load_table(spark, source_dir, spec, warehouse, compat,
-                          (names or {}).get(spec.table), files)
+                          (names or {}).get(spec.table), files, as_of)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {spec.table: pool.submit(one, spec)
                    for spec in specs.ALL_SPECS}

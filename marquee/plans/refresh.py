@@ -10,6 +10,7 @@ failing step raises and stops the run.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,27 +18,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import specs
+from marquee.operators.steps import written
 from marquee.plans import curate, loads, reports
+from marquee.plans.history import AS_OF_DEFAULT
+from marquee.sources.raw import read_raw
 from marquee.warehouse import Warehouse
 
+#: Titles as loaded, until their curated copy is in place.
+LOADED = f"{curate.TITLES}_loaded"
 REPORTS = ("titles_per_type", "titles_per_family", "films_per_year",
            "films_per_year_and_genre")
 
 
 def refresh(spark: SparkSession, source_dir: str,
-            warehouse: Warehouse, files: bool = False) -> DataFrame:
+            warehouse: Warehouse, files: bool = False,
+            until: dt.datetime | None = None) -> DataFrame:
     """Run the refresh into ``warehouse`` and return the flagship report
     (movie-family titles per start year and genre, 2012-2022) read back.
     With ``files``, ``source_dir`` holds the seven dumps as plain or gzipped
-    tab-separated files (``title.basics.tsv.gz`` and so on)."""
+    tab-separated files (``title.basics.tsv.gz`` and so on).  Deliveries after
+    ``until`` are left for :func:`refresh_later`."""
     loads.provision_catalog(warehouse)
-    loaded = f"{curate.TITLES}_loaded"
-    loads.load_all(spark, source_dir, warehouse, names={curate.TITLES: loaded},
-                   files=files)
-    warehouse.write(reports.count_per_type(warehouse.table(loaded)),
+    loads.load_all(spark, source_dir, warehouse, names={curate.TITLES: LOADED},
+                   files=files, as_of=None if until is None else F.lit(until))
+    return _curate_and_report(warehouse)
+
+
+def refresh_later(spark: SparkSession, source_dir: str, warehouse: Warehouse,
+                  since: dt.datetime) -> DataFrame:
+    """Bring a refreshed ``warehouse`` up to date with the deliveries after
+    ``since``, without reading earlier ones.  A repeated run changes nothing."""
+    for spec in specs.ALL_SPECS:
+        later = read_raw(spark, source_dir, spec).where(F.col(specs.SNAPSHOT) > F.lit(since))
+        loads.update_table(later, spec, warehouse,
+                           LOADED if spec.table == curate.TITLES else None)
+    return _curate_and_report(warehouse)
+
+
+def _curate_and_report(warehouse: Warehouse) -> DataFrame:
+    """Curated titles, genre bridge and reports from the loaded tables."""
+    warehouse.write(reports.count_per_type(warehouse.table(LOADED)),
                     "titles_per_type")
-    titles = curate.reorganise(warehouse, loaded=loaded)
-    spark.sql(f"DROP TABLE {warehouse.qualified(loaded)}")
+    titles = curate.reorganise(warehouse, loaded=LOADED)
+    warehouse.spark.sql(f"DROP TABLE {warehouse.qualified(LOADED)}")
     bridge = curate.build_bridge(warehouse)
     outputs = {
         "titles_per_family": reports.count_per_family(titles),
@@ -82,3 +105,19 @@ def catalogue_from_dump_files(spark: SparkSession, source_dir: str) -> DataFrame
     tables[curate.BRIDGE] = curate.bridge(wh)
     return reduce(DataFrame.unionByName, [
         column_figures(table, name) for name, table in tables.items()])
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str,
+                        split: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
+    """Refresh with the deliveries up to ``split``, then with the later ones, and
+    show how the films per year and genre moved."""
+    wh = Warehouse.fresh(spark, "incremental_refresh")
+    # kept apart from the report's table, which the second run replaces
+    before = written(refresh(spark, source_dir, wh, until=split), "films-before")
+    after = refresh_later(spark, source_dir, wh, split)
+    none = F.lit(0).cast("long")
+    both = before.select("startYear", "genre", F.col("nb_record").alias("b"),
+                         none.alias("a")).unionByName(
+        after.select("startYear", "genre", none.alias("b"), F.col("nb_record").alias("a")))
+    return both.groupBy("startYear", "genre").agg(
+        F.sum("b").alias("nb_before"), F.sum("a").alias("nb_after"))

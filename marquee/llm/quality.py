@@ -5,11 +5,16 @@ learns it: grow a conjunction of thresholds that singles out poor documents,
 prune it on rows held back, keep it if it is precise there, set the documents
 it covers aside and go on.  The list is applied as one Spark conditional
 expression, so its rules can be read, logged and changed by hand.
+
+Toxic documents are poor too.  Their form is that of any other text, so words
+that labelled toxic documents use and clean ones hardly do are learned first,
+and the share of such words is one of the statistics.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import WordHashes, covered, window_hashes
+from marquee.operators.steps import written
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-          "n_lines", "n_distinct_words", "n_capitals", "n_marks"]
+          "n_lines", "n_distinct_words", "n_capitals", "n_marks", "n_toxic_words"]
 
 #: What the rules set thresholds on: each a ratio of two counts.
 RATIOS = {
@@ -33,12 +39,21 @@ RATIOS = {
     "distinct_words": ("n_distinct_words", "n_words"),
     "capitals": ("n_capitals", "word_chars"),
     "marks_per_word": ("n_marks", "n_words"),
+    "toxic_words": ("n_toxic_words", "n_words"),
 }
 
 _CAPITALS = bytes(range(65, 91))
+_BARE = bytes.maketrans((string.ascii_uppercase + string.punctuation).encode(),
+                        string.ascii_lowercase.encode() + b" " * len(string.punctuation))
+
 
+def _bare_words(text: bytes) -> list[bytes]:
+    """Words without ASCII punctuation, A-Z lower-cased."""
+    return text.translate(_BARE).split()
 
-def _statistics(text: bytes, hashes: WordHashes) -> tuple[int, ...]:
+
+def _statistics(text: bytes, hashes: WordHashes,
+                toxic: frozenset[bytes]) -> tuple[int, ...]:
     words = text.split()
     lines = [x for x in text.split(b"\n") if x.strip()]
     windows = window_hashes(hashes.of(words), 8)
@@ -50,23 +65,27 @@ def _statistics(text: bytes, hashes: WordHashes) -> tuple[int, ...]:
             without - len(text.translate(None, SYMBOLS)),
             len(lines) - len(set(lines)), repeated, len(lines), len(set(words)),
             without - len(text.translate(None, _CAPITALS)),
-            text.count(b"!") + text.count(b"?"))
+            text.count(b"!") + text.count(b"?"),
+            sum(map(toxic.__contains__, _bare_words(text))) if toxic else 0)
 
 
-def with_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
+def with_statistics(docs: DataFrame, text_column: str = "text",
+                    toxic_words: Collection[str] = ()) -> DataFrame:
     """``docs`` with a struct column ``statistics`` of counts over the whole
     text (all 0 for null); a column of that name is replaced.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line,
-    ``n_repeat_words`` the words in runs of eight found more than once.
+    ``n_repeat_words`` the words in runs of eight found more than once, and
+    ``n_toxic_words`` those in ``toxic_words``.
     """
+    toxic = frozenset(w.encode() for w in toxic_words)
     plain = docs.drop("statistics")
     at = plain.columns.index(text_column)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = np.array([_statistics((x.as_py() or "").encode(), hashes)
+            found = np.array([_statistics((x.as_py() or "").encode(), hashes, toxic)
                               for x in batch.column(at)], np.int64)
             fields = [pa.array(c) for c in found.reshape(-1, len(COUNTS)).T]
             yield pa.RecordBatch.from_arrays(
@@ -126,8 +145,11 @@ def _grow(x: dict[str, np.ndarray], poor: np.ndarray) -> Rule:
         p, n = poor[inside].sum(), inside.sum()
         best, gain = None, 1e-9
         for name, values in x.items():
-            steps = np.unique(np.quantile(values[inside], np.linspace(0, 1, 65),
-                                          method="lower"))
+            own = values[inside]
+            # many documents share the least value (often 0), so the next
+            # one counts as a step even where it lies between quantiles
+            steps = np.unique([*np.quantile(own, np.linspace(0, 1, 65), method="lower"),
+                               own.min(initial=own.max(), where=own > own.min())])
             for cut in (steps[1:] + steps[:-1]) / 2:
                 for above in (True, False):
                     side = inside & ((values > cut) == above)
@@ -145,16 +167,15 @@ def _grow(x: dict[str, np.ndarray], poor: np.ndarray) -> Rule:
 
 def learn_rules(sample: pd.DataFrame, precision: float = 0.9,
                 max_rules: int = 32) -> list[Rule]:
-    """Ordered rules that find poor documents (``quality`` 0) from the counts
-    of labelled ones.  A rule must be right for ``precision`` of the rows held
-    back, so that documents of good quality are kept."""
+    """Ordered rules that find ``poor`` documents from the counts of labelled
+    ones.  A rule must be right for ``precision`` of the rows ``held_back``,
+    so that good documents are kept."""
     x = {name: (sample[a] / sample[b].clip(lower=1)).to_numpy(float)
          for name, (a, b) in RATIOS.items()}
-    poor = (sample["quality"] == 0).to_numpy()
-    fold = np.random.default_rng(0).permutation(len(sample)) % 3
+    poor, held = (sample[c].to_numpy(bool) for c in ("poor", "held_back"))
     left, rules = np.ones(len(sample), bool), []
     while len(rules) < max_rules:
-        parts = [left & (fold > 0), left & (fold == 0)]
+        parts = [left & ~held, left & held]
         (xg, pg), (xp, pp) = (({k: v[m] for k, v in x.items()}, poor[m])
                               for m in parts)
         if not pg.any():
@@ -184,32 +205,72 @@ def verdict(rules: list[Rule]) -> Column:
     return out.otherwise(True)
 
 
+def learned_toxic_words(known: DataFrame, least: int = 5, lift: float = 20,
+                        limit: int = 10_000) -> list[str]:
+    """Words that at least ``least`` of the toxic documents in ``known`` (text,
+    toxic) hold, and ``lift`` times as large a share of them as of the others;
+    at most ``limit``, those in most toxic documents first."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                words = [w.decode() for w in set(_bare_words((text or "").encode()))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words, pa.string()), pa.array([toxic] * len(words), pa.bool_())],
+                    names=["word", "toxic"])
+
+    sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    if not sizes.get(True):
+        return []
+    inside, outside = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    return [r.word for r in known.select("text", "toxic")
+            .mapInArrow(found, "word string, toxic boolean")
+            .groupBy("word").agg(inside.alias("inside"), outside.alias("outside"))
+            .where((F.col("inside") >= least)
+                   & (F.col("inside") * sizes.get(False, 0)
+                      >= F.col("outside") * lift * sizes[True]))
+            .orderBy(F.desc("inside"), "word").limit(limit).collect()]
+
+
 def rules_from_labels(docs: DataFrame, labels: DataFrame,
                       max_labels: int = 20_000, id_column: str = "doc_id",
-                      text_column: str = "text") -> list[Rule]:
-    """Learn from at most ``max_labels`` labelled documents, chosen by the
-    hash of their id.  Null labels and ids are ignored; a document labelled
-    twice counts as poor if one label says so."""
-    chosen = (labels.where(F.col("quality").isNotNull()
+                      text_column: str = "text") -> tuple[list[Rule], list[str]]:
+    """Rules and toxic words, learned from at most ``max_labels`` labelled
+    documents chosen by the hash of their id.
+
+    A document is poor if a label says ``quality`` 0 or ``toxic`` 1 (a column
+    that may be missing).  Null ids are ignored, and so are documents of which
+    no label says either that or a quality.
+    """
+    toxic = (F.coalesce(F.col("toxic") == 1, F.lit(False))
+             if "toxic" in labels.columns else F.lit(False))
+    chosen = (labels.where((F.col("quality").isNotNull() | toxic)
                            & F.col("doc_id").isNotNull())
                     .groupBy(F.col("doc_id").cast("long").alias("labelled"))
-                    .agg(F.min("quality").alias("quality"))
-                    .orderBy(F.xxhash64("labelled"), "labelled").limit(max_labels))
+                    .agg(F.max(toxic).alias("toxic"),
+                         F.max(toxic | F.coalesce(F.col("quality") == 0, F.lit(False)))
+                          .alias("poor"))
+                    .orderBy(F.xxhash64("labelled"), "labelled").limit(max_labels)
+                    .withColumn("held_back",
+                                F.crc32(F.col("labelled").cast("string")) % 3 == 0))
     texts = docs.select(F.col(id_column).alias("id"),
                         F.col(text_column).alias("text"))
-    known = texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled"))
-    sample = with_statistics(known).select("id", "quality", "statistics.*")
+    known = written(texts.join(F.broadcast(chosen), F.col("id") == F.col("labelled")),
+                    "labelled")
+    # the rows held back judge the rules, so they must not choose the words
+    words = learned_toxic_words(known.where("not held_back"))
+    sample = with_statistics(known, toxic_words=words).select(
+        "id", "poor", "held_back", "statistics.*")
     rows = sample.toPandas().sort_values(["id", *COUNTS], ignore_index=True)
     failed = (rows["n_words"] < 20) | (
         100 * rows["n_repeat_words"] > 30 * rows["n_words"])
-    return learn_rules(rows[~failed].reset_index(drop=True))
+    return learn_rules(rows[~failed].reset_index(drop=True)), words
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with all their columns."""
-    rules = rules_from_labels(docs, labels)
+    rules, words = rules_from_labels(docs, labels)
     return with_statistics(docs.withColumnsRenamed(
-        {"statistics": "__statistics"})).where(verdict(rules)).drop(
+        {"statistics": "__statistics"}), toxic_words=words).where(verdict(rules)).drop(
         "statistics").withColumnsRenamed({"__statistics": "statistics"})
 
 
@@ -217,8 +278,8 @@ def document_quality(spark, sf_dir: str) -> DataFrame:
     """Every document's text counts and whether base rules and learned rules
     keep it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    rules = rules_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    rules, words = rules_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return with_statistics(docs.select("doc_id", "text")).select(
+    return with_statistics(docs.select("doc_id", "text"), toxic_words=words).select(
         "doc_id", *[F.col("statistics")[c].alias(c) for c in counts],
         base_failed().alias("base_failed"), verdict(rules).alias("kept"))

@@ -133,6 +133,20 @@ def test_statistics_and_rules(spark, docs, nothing):
     assert quality.good_documents(nothing, labels.limit(0)).count() == 0
 
 
+def test_toxic_documents_are_found_by_their_words(spark):
+    # made-up texts; toxic ones differ from the others by three words alone
+    made_up = []
+    for i in range(400):
+        words = _text(random.Random(i), 60).split()
+        if i % 4 == 0:
+            words[5:50:9] = random.Random(i).choices(["Scum,", "moron", "trash!"], k=5)
+        made_up.append((i, " ".join(words), "s", "x"))
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(300)],
+                                   "doc_id long, quality int, toxic int")
+    kept = quality.good_documents(spark.createDataFrame(made_up, SCHEMA), labels)
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(400) if i % 4]
+
+
 def test_packing_round_trip(docs, rows, nothing):
     from tokenizers import Tokenizer
 

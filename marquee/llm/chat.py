@@ -70,7 +70,8 @@ def chat_windows(conversations: DataFrame, budget: int = 2048,
     ``text`` holds the turns in the template, ``loss`` the spans (start and
     length in characters) to train on, ``repeated`` the number of leading
     turns that earlier windows hold already, and ``start`` the conversation's
-    tokens before the window.  New turns take up to ``budget - history``
+    tokens before the window.  Repeated are the turns that lie whole within
+    the last ``history`` tokens, whichever windows they were new in.  New turns take up to ``budget - history``
     tokens and repeated ones up to ``history``; the system turn comes on top,
     and a single longer turn stands alone with its history.  ``tokens`` counts
     the tokens of ``text`` (a quarter of its characters by default).
@@ -97,10 +98,22 @@ def chat_windows(conversations: DataFrame, budget: int = 2048,
     systems = placed.where(is_system).select(
         F.col("conv_id").alias("system_of"),
         F.array(F.struct("start", "role", "text")).alias("system"))
-    earlier = windows.select(
-        F.col("conv_id").alias("earlier_of"), F.col("end").alias("next"),
-        F.filter("turns", lambda t: (t["start"] >= F.col("end") - history)
-                 & ~((t["start"] == 0) & (t["role"] == "system"))).alias("tail"))
+    # stretches of ``history`` tokens (one at least) lead each turn to the few
+    # windows that begin soon after it
+    stretch = max(history, 1)
+    begins = windows.where("start > 0").select(
+        F.col("conv_id").alias("begins_in"), F.col("start").alias("next"),
+        F.floor(F.col("start") / stretch).alias("at"))
+    earlier = (placed.where(~is_system & (F.col("tokens") <= history))
+               .withColumn("near", F.explode(F.sequence(
+                   F.floor(F.col("end") / stretch),
+                   F.floor((F.col("start") + history) / stretch))))
+               .join(begins, F.col("conv_id").eqNullSafe(F.col("begins_in"))
+                     & (F.col("near") == F.col("at")) & (F.col("end") <= F.col("next"))
+                     & (F.col("start") >= F.col("next") - history))
+               .groupBy(F.col("conv_id").alias("earlier_of"), "next")
+               .agg(F.sort_array(F.collect_list(F.struct("start", "role", "text")))
+                     .alias("tail")))
     known = (windows
              .join(earlier, F.col("conv_id").eqNullSafe(F.col("earlier_of"))
                    & (F.col("start") == F.col("next")), "left")

@@ -35,6 +35,27 @@ def test_conversations_read_back_whole(spark):
     assert chat.chat_windows(data.limit(0)).count() == 0
 
 
+def test_history_reaches_over_several_windows(spark):
+    # made-up turns of 5 to 34 tokens, some longer than the history
+    rng = random.Random(6)
+    sizes = {c: [rng.randrange(5, 35) for _ in range(160)] for c in (1, None)}
+    data = spark.createDataFrame(
+        [(c, t, "user", f"{t} ".ljust(4 * (n - chat.TURN_TOKENS), "x"))
+         for c in sizes for t, n in enumerate(sizes[c])],
+        "conv_id long, turn long, role string, text string")
+    windows = chat.chat_windows(data, budget=90, history=30, block=7).collect()
+    crossed = 0
+    for row in windows:
+        ends = np.cumsum(sizes[row.conv_id])
+        starts = ends - sizes[row.conv_id]
+        want = np.flatnonzero((starts >= row.start - 30) & (ends <= row.start))
+        said = [int(x.split()[1]) for x in row.text.split(chat.OPEN)[1:]]
+        assert said[:row.repeated] == want.tolist()
+        assert starts[said[row.repeated]] == row.start
+        crossed += len(want) > 1
+    assert crossed > 10
+
+
 def test_urls(spark):
     want = {
         "https://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),

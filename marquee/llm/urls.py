@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.url_examples import example_urls
+
 ALLOW, BLOCK = "allow", "block"
 
 #: (host and path prefix, verdict).
@@ -103,6 +105,7 @@ def judged_urls(pages: DataFrame, labelled: DataFrame | None = None,
 
 
 def page_verdicts(spark, sf_dir: str) -> DataFrame:
-    """Host, path, rule and verdict of every page's URL."""
+    """Host, path, rule and verdict of every page's URL; the model that judges
+    URLs without a rule learns from the labelled examples."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
-    return judged_urls(pages).withColumnRenamed("id", "page_id")
+    return judged_urls(pages, example_urls(spark)).withColumnRenamed("id", "page_id")

@@ -6,8 +6,9 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from marquee.llm import chat, embeddings, urls
+from marquee.llm import chat, embeddings, url_examples, urls
 
 
 def test_conversations_read_back_whole(spark):
@@ -85,6 +86,33 @@ def test_url_model_on_held_out_addresses(spark):
     assert all(a == b for a, b in hosts)
 
 
+def test_examples_tell_junk_hosts_apart(spark):
+    table = url_examples.example_urls(spark).withColumn(
+        "name", F.regexp_extract("url", r"//(?:(?:www|blog|m|shop)\.)?([^.]+)", 1))
+    held = F.crc32("name") % 4 == 0
+    got = urls.judged_urls(table.where(held).withColumn("page_id", F.col("url")),
+                           table.where(~held), rules=())
+    want = dict(url_examples.labelled_examples())
+    right = {"allow": [], "block": []}
+    for row in got.collect():
+        right[want[row.id]].append(row.verdict == want[row.id])
+    assert np.mean(right["allow"]) > 0.9
+    assert np.mean(right["block"]) > 0.7
+
+
+def test_pages_on_junk_hosts_are_blocked(spark, tmp_path):
+    # made-up addresses that no rule covers
+    hosts = {"casino-win": "block", "cheap-pills": "block", "thonth": "allow",
+             "stonebridge": "allow"}
+    rows = [(f"https://{host}.example.net/{lang}/{n}", want) for host, want in hosts.items()
+            for lang in ("de", "es", "en", "fr") for n in (7, 1203)]
+    spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                          "page_id long, url string, want string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    got = {r.page_id: r.verdict for r in urls.page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(rows)}
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(12, 6))

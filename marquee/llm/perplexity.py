@@ -3,17 +3,18 @@
 Exchange clustering puts words into classes so that the class of a word says
 as much as possible about the class of the next.  A word's probability is then
 that of its class after the class before, times that of the word within its
-class.  The most frequent words are clustered one by one; all others share
-items by their shape (last character and first letter outside ASCII), which
-are clustered like words.  So every word has a class that any task can tell
-from the word itself, while counts cover the whole vocabulary.
+class.  The most frequent words are clustered one by one, together with one
+item for each shape of the others (last character and first letter outside
+ASCII).  Spark then counts which classes each other word stands next to, and
+the word goes to the class that gains most by it.  So every word of the corpus
+has a class of its own, and only words never seen are judged by their shape.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from marquee.operators.steps import written
 
 SHAPES = 64
 _SHAPE_SHIFT = np.uint64(58)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _OUTSIDE_ASCII = re.compile(rb"[\xc0-\xff][\x80-\xbf]*")
 #: Stands for the end of a document; no word can be a line feed.
 END = b"\n"
@@ -55,17 +57,14 @@ class ClassModel:
     """Everything a task needs to score texts; its size is set by parameters
     and does not grow with the corpus."""
 
-    words: np.ndarray          # clustered words, ascending ids
-    classes: np.ndarray        # class of each of them, then of each shape
-    transitions: np.ndarray    # log10 P(class | class before)
-    classes_total: np.ndarray  # log10 of each class's smoothed word count
+    shapes: np.ndarray         # class of an unseen word by its shape
     frequent: np.ndarray       # ids of frequent words, ascending
     counts: np.ndarray         # their counts
+    kinds: np.ndarray          # their classes
+    classes_total: np.ndarray  # log10 of each class's smoothed word count
     tokens: int
     vocabulary: int
-
-    def items(self, ids: np.ndarray) -> np.ndarray:
-        return _items(self.words, ids)
+    transitions: np.ndarray | None = None  # log10 P(class | class before)
 
 
 def _items(words: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -169,15 +168,89 @@ def exchange_clusters(pairs: np.ndarray, classes: int,
     return label
 
 
-def fit_class_model(docs: DataFrame, text_column: str = "text",
-                    clustered: int = 1000, classes: int = 64,
-                    frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
-    """The model of all texts in ``docs``, and the counts of all words."""
-    counts = written(word_counts(docs, text_column), "words")
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
-    ids = top["word"].to_numpy().view(np.uint64)
-    n = top["n"].to_numpy()
-    words = np.sort(ids[:clustered])
+def word_contexts(docs: DataFrame, words: np.ndarray, label: np.ndarray,
+                  classes: int, text_column: str = "text") -> DataFrame:
+    """(word, context, n) for all words but ``words``: how often a class comes
+    next (context below ``classes``) or before (``classes`` more)."""
+    def counted(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        word, context = (np.concatenate(c) for c in zip(*found))
+        _, at, n = np.unique(word * _SPREAD + context.astype(np.uint64),
+                             return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(word[at].view(np.int64)), pa.array(context[at].astype(np.int32)),
+             pa.array(n)], names=["word", "context", "n"])
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, found, size = WordIds(), [], 0
+        for text, in rows(batches):
+            tokens = ids.tokens(text)
+            items = _items(words, tokens)
+            kind, other = label[items], items >= len(words)
+            found += [(tokens[other], np.roll(kind, -1)[other]),
+                      (tokens[other], np.roll(kind, 1)[other] + classes)]
+            size += len(tokens)
+            if size > 1 << 20:
+                yield counted(found)
+                found, size = [], 0
+        if found:
+            yield counted(found)
+
+    # dealt by word alone, so that a word's contexts are summed and gathered
+    # without a second shuffle
+    return (docs.select(text_bytes(text_column))
+                .mapInArrow(contexts, "word long, context int, n long")
+                .repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n")))
+
+
+def _best_classes(table: np.ndarray, old: np.ndarray, context: np.ndarray,
+                  n: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each word the class that raises the likelihood most, all others
+    staying where they are.  A word's contexts begin at ``first``."""
+    cells = np.concatenate([table.T, table])
+    pairs, which = np.unique(np.stack([context, n]), axis=1, return_inverse=True)
+    at = cells[pairs[0]]
+    gain = np.add.reduceat((_h(at + pairs[1][:, None]) - _h(at))[which.ravel()], first)
+    here = cells[context, np.repeat(old, np.diff([*first, len(n)]))]
+    stay = np.add.reduceat(_h(here) - _h(here - n), first)
+    times = np.add.reduceat(n, first) / 2  # each token has a next and a last
+    for sums in (table.sum(axis=1), table.sum(axis=0)):
+        gain -= _h(sums + times[:, None]) - _h(sums)
+        stay -= _h(sums[old]) - _h(sums[old] - times)
+    gain[np.arange(len(old)), old] = stay + 1e-6
+    return gain.argmax(axis=1)
+
+
+def other_words(contexts: DataFrame, table: np.ndarray,
+                shapes: np.ndarray) -> DataFrame:
+    """(word, n, class) of the words in ``contexts``."""
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                word, context, n = batch.slice(start, 500).columns
+                first = np.cumsum([0, *n.value_lengths().to_numpy()[:-1]])
+                n, context = n.flatten().to_numpy(), context.flatten().to_numpy()
+                old = shapes[word.to_numpy().view(np.uint64) >> _SHAPE_SHIFT]
+                kind = _best_classes(table, old, context.astype(np.int64), n, first)
+                yield pa.RecordBatch.from_arrays(
+                    [word, pa.array(np.add.reduceat(n, first) // 2),
+                     pa.array(kind.astype(np.int32))], names=["word", "n", "class"])
+
+    return contexts.groupBy("word").agg(
+        F.collect_list("context").alias("context"), F.collect_list("n").alias("n")
+    ).mapInArrow(chosen, "word long, n long, class int")
+
+
+def fit_classes(docs: DataFrame, text_column: str = "text", clustered: int = 1000,
+                classes: int = 64, frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
+    """The model of all texts in ``docs`` but for its transitions, and (word,
+    n, class) of all words that are not clustered one by one."""
+    if classes > 256:
+        raise ValueError("a class is kept in one byte, so there are 256 at most")
+    top = word_counts(docs, text_column).orderBy(F.desc("n"), "word").limit(
+        min(clustered, frequent)).toArrow()
+    ids, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(ids)
+    words, n = ids[order], n[order]
     size = len(words) + SHAPES
     found = item_pairs(docs, words, text_column).toArrow()
     pairs = np.zeros(size * size, np.int64)
@@ -185,80 +258,167 @@ def fit_class_model(docs: DataFrame, text_column: str = "text",
     pairs = pairs.reshape(size, size)
     label = exchange_clusters(pairs, classes)
     member = np.eye(classes)[label]
-    table = member.T @ pairs @ member + 1
-    shape = F.shiftrightunsigned("word", 58)
-    shapes = counts.groupBy(shape.alias("shape")).agg(
-        F.sum("n"), F.count(F.lit(1))).collect()
-    tokens, types = np.zeros(size), np.ones(size)
-    types[len(words):] = 0
-    tokens[:len(words)] = n[:clustered][np.argsort(ids[:clustered])]
-    for k, total, kinds in shapes:
-        own = (words >> _SHAPE_SHIFT) == k
-        tokens[len(words) + k] = total - tokens[:len(words)][own].sum()
-        types[len(words) + k] = kinds - own.sum()
+    own, shapes = label[:len(words)], label[len(words):]
+    others = written(other_words(
+        word_contexts(docs, words, label, classes, text_column),
+        member.T @ pairs @ member, shapes), "words")
+    total = np.bincount(own, n, classes)
+    types = np.bincount(own, minlength=classes)
+    for kind, tokens, kinds in others.groupBy("class").agg(
+            F.sum("n"), F.count(F.lit(1))).collect():
+        total[kind] += tokens
+        types[kind] += kinds
+    more = others.orderBy(F.desc("n"), "word").limit(frequent - len(words)).toArrow()
+    ids = np.concatenate([words, more["word"].to_numpy().view(np.uint64)])
     order = np.argsort(ids)
     return ClassModel(
-        words, label, np.log10(table / table.sum(axis=1, keepdims=True)),
-        np.log10(member.T @ (tokens + types) + 1), ids[order], n[order],
-        int(sum(r[1] for r in shapes)), int(sum(r[2] for r in shapes))), counts
+        shapes.astype(np.uint8), ids[order],
+        np.concatenate([n, more["n"].to_numpy()])[order],
+        np.concatenate([own, more["class"].to_numpy()]).astype(np.uint8)[order],
+        np.log10(total + types + 1), int(total.sum()), int(types.sum())), others
 
 
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame,
-                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_tokens, n_known, base_score, score) for every row.
+def class_sequences(docs: DataFrame, model: ClassModel, others: DataFrame,
+                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, n_tokens, n_known, seen, kinds) for every row: the classes of its
+    tokens, a byte each, and the sum of log10(count + 1) over them.
 
-    Scores are log10 probabilities of the whole text, ``base_score`` that of
-    single words with add-one counts.  Null texts count as empty and consist
-    of the end alone.  Counts of rare words are joined from ``counts``, so
-    every word has its exact count however large the vocabulary is.
+    Null texts count as empty and consist of the end alone.  Rare words are
+    joined from ``others``, so every word has its exact count and its class
+    however large the vocabulary is.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, ids = shared.value, WordIds()
-        unit = np.log10(m.tokens + m.vocabulary + 1)
-        frequent = m.frequent if len(m.frequent) else np.zeros(1, np.uint64)
-        counts = m.counts if len(m.counts) else np.zeros(1, np.int64)
+        known = len(m.frequent) > 0
+        logs = np.log10(m.counts + 1)
         for batch in batches:
             out = []
             for doc, row, text in rows([batch]):
                 tokens = ids.tokens(text)
-                kind = m.classes[m.items(tokens)]
-                at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-                hit = frequent[at] == tokens
-                seen = np.log10(counts[at][hit] + 1).sum()
-                out.append((doc, row, len(tokens), int(hit.sum()),
-                            seen - len(tokens) * unit,
-                            seen + m.transitions[np.roll(kind, 1), kind].sum()
-                            - m.classes_total[kind].sum(),
-                            tokens[~hit].view(np.int64)))
-            columns = list(zip(*out)) if out else [()] * 7
+                kinds = m.shapes[tokens >> _SHAPE_SHIFT]
+                hit = np.zeros(len(tokens), bool)
+                seen = 0.0
+                if known:
+                    at = np.minimum(np.searchsorted(m.frequent, tokens),
+                                    len(m.frequent) - 1)
+                    hit = m.frequent[at] == tokens
+                    kinds[hit] = m.kinds[at[hit]]
+                    seen = logs[at[hit]].sum()
+                out.append((doc, row, len(tokens), int(hit.sum()), seen, kinds.tobytes(),
+                            np.flatnonzero(~hit), tokens[~hit].view(np.int64)))
+            columns = list(zip(*out)) if out else [()] * 8
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, _SCORED.types)],
-                schema=_SCORED)
+                [pa.array(c, t) for c, t in zip(columns, _LOOKED_UP.types)],
+                schema=_LOOKED_UP)
+
+    def completed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, kinds, places, found = batch.columns
+            out = []
+            for text, at, kind in zip(kinds, places, found):
+                text = np.frombuffer(text.as_py(), np.uint8)
+                if at.is_valid:
+                    text = text.copy()
+                    text[at.values.to_numpy()] = kind.values.to_numpy()
+                out.append(text.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(out, pa.binary())],
+                names=["id", "n_tokens", "n_known", "seen", "kinds"])
 
     partial = written(docs.select(
         F.col(id_column).cast("long").alias("id"),
         F.xxhash64(id_column, text_column).alias("row"),
         text_bytes(text_column).alias("text")).mapInArrow(
-        scored, "id long, row long, n_tokens long, hits long, base double, "
-                "own double, rare array<long>"), "scores")
-    rare = (partial.dropDuplicates(["row"]).select("row", F.explode("rare").alias("word"))
-                   .groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-                   .join(counts, "word").groupBy("row")
-                   .agg(F.sum("times").alias("more"),
-                        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("add")))
+        looked_up, "id long, row long, n_tokens long, hits long, seen double, "
+                   "kinds binary, places array<long>, rare array<long>"), "lookups")
+    rare = (partial.where(F.size("rare") > 0).dropDuplicates(["row"])
+                   .select("row", F.explode(F.arrays_zip("places", "rare")).alias("w"))
+                   .select("row", "w.places", F.col("w.rare").alias("word"))
+                   .join(others, "word").groupBy("row")
+                   .agg(F.count(F.lit(1)).alias("more"),
+                        F.sum(F.log10(F.col("n") + 1)).alias("add"),
+                        F.collect_list("places").alias("at"),
+                        F.collect_list("class").alias("found")))
     zero = F.lit(0)
     return partial.join(rare, "row", "left").select(
         "id", "n_tokens", (F.col("hits") + F.coalesce("more", zero)).alias("n_known"),
-        (F.col("base") + F.coalesce("add", zero)).alias("base_score"),
-        (F.col("own") + F.coalesce("add", zero)).alias("score"))
+        (F.col("seen") + F.coalesce("add", zero)).alias("seen"), "kinds", "at", "found"
+    ).mapInArrow(completed, "id long, n_tokens long, n_known long, seen double, kinds binary")
+
+
+_LOOKED_UP = pa.schema([("id", pa.int64()), ("row", pa.int64()),
+                        ("n_tokens", pa.int64()), ("hits", pa.int64()),
+                        ("seen", pa.float64()), ("kinds", pa.binary()),
+                        ("places", pa.list_(pa.int64())), ("rare", pa.list_(pa.int64()))])
+
+
+def with_transitions(model: ClassModel, sequences: DataFrame) -> ClassModel:
+    """``model`` with the smoothed transitions between classes in
+    ``sequences``."""
+    size = len(model.classes_total)
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for text, in rows(batches):
+            kinds = np.frombuffer(text, np.uint8).astype(np.int64)
+            np.add.at(total, np.roll(kinds, 1) * size + kinds, 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(size * size)), pa.array(total)], names=["pair", "n"])
+
+    found = (sequences.select("kinds").mapInArrow(counted, "pair long, n long")
+                      .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+    table = np.ones(size * size)
+    table[found["pair"].to_numpy()] += found["n"].to_numpy()
+    table = table.reshape(size, size)
+    return replace(model, transitions=np.log10(table / table.sum(axis=1, keepdims=True)))
+
+
+def sequence_scores(sequences: DataFrame, model: ClassModel) -> DataFrame:
+    """(id, n_tokens, n_known, base_score, score) for every row.
+
+    Scores are log10 probabilities of the whole text, ``base_score`` that of
+    single words with add-one counts.
+    """
+    shared = sequences.sparkSession.sparkContext.broadcast(model)
 
-_SCORED = pa.schema([("id", pa.int64()), ("row", pa.int64()),
-                     ("n_tokens", pa.int64()), ("hits", pa.int64()),
-                     ("base", pa.float64()), ("own", pa.float64()),
-                     ("rare", pa.list_(pa.int64()))])
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        unit = np.log10(m.tokens + m.vocabulary + 1)
+        for batch in batches:
+            doc, size, known, seen, texts = batch.columns
+            own = []
+            for text in texts:
+                kinds = np.frombuffer(text.as_py(), np.uint8)
+                own.append(m.transitions[np.roll(kinds, 1), kinds].sum()
+                           - m.classes_total[kinds].sum())
+            seen = seen.to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [doc, size, known, pa.array(seen - size.to_numpy() * unit),
+                 pa.array(seen + np.array(own, np.float64))],
+                names=["id", "n_tokens", "n_known", "base_score", "score"])
+
+    return sequences.select("id", "n_tokens", "n_known", "seen", "kinds").mapInArrow(
+        scored, "id long, n_tokens long, n_known long, base_score double, score double")
+
+
+def fit_class_model(docs: DataFrame, text_column: str = "text",
+                    clustered: int = 1000, classes: int = 64,
+                    frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
+    """The model of all texts in ``docs``, and (word, n, class) of all words
+    that are not clustered one by one."""
+    model, others = fit_classes(docs, text_column, clustered, classes, frequent)
+    sequences = class_sequences(docs.withColumn("__id", F.lit(0)), model, others,
+                                "__id", text_column)
+    return with_transitions(model, sequences), others
+
+
+def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame,
+                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The scores of :func:`sequence_scores` for every row of ``docs``."""
+    return sequence_scores(
+        class_sequences(docs, model, others, id_column, text_column), model)
 
 
 def document_scores(spark, sf_dir: str) -> DataFrame:
@@ -269,8 +429,10 @@ def document_scores(spark, sf_dir: str) -> DataFrame:
     def held_out(name: str):
         return F.coalesce(F.crc32(F.col(name).cast("string")) % 7 == 2, F.lit(False))
 
-    model, counts = fit_class_model(docs.where(~held_out("doc_id")))
-    return score_texts(docs, model, counts).select(
+    model, others = fit_classes(docs.where(~held_out("doc_id")))
+    sequences = written(class_sequences(docs, model, others), "classes")
+    model = with_transitions(model, sequences.where(~held_out("id")))
+    return sequence_scores(sequences, model).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens",
         "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

@@ -242,3 +242,22 @@ def test_class_model_beats_single_words(spark, docs, rows, nothing):
     assert len(perplexity.score_texts(docs, model, counts).collect()) == len(rows)
     empty, none = perplexity.fit_class_model(nothing)
     assert perplexity.score_texts(docs, empty, none).count() == len(rows)
+
+
+def test_rare_words_have_classes_of_their_own(spark):
+    # made-up words of one shape: nouns follow "the", verbs follow "to"
+    rng = random.Random(8)
+    places = [int(60 * rng.random() ** 2) for _ in range(8000)]
+    made_up = [(i, " ".join(f"the n{a}x to v{b}x" for a, b in zip(
+        places[20 * i:20 * i + 20], places[4000 + 20 * i:4020 + 20 * i])))
+        for i in range(200)]
+    texts = spark.createDataFrame(made_up, "doc_id long, text string")
+    model, others = perplexity.fit_class_model(
+        texts.where("doc_id < 160"), classes=6, clustered=14, frequent=40)
+    ids = perplexity.WordIds()
+    kind = {r.word: r["class"] for r in others.collect()}
+    nouns, verbs = ({kind[w] for w in ids.of([b"%s%dx" % (c, k) for k in range(60)])
+                     .view(np.int64).tolist() if w in kind} for c in (b"n", b"v"))
+    assert nouns and verbs and not nouns & verbs
+    held = perplexity.score_texts(texts.where("doc_id >= 160"), model, others).collect()
+    assert all(r.score > r.base_score + 0.45 * r.n_tokens for r in held)

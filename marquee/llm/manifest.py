@@ -155,7 +155,8 @@ def merkle_manifest(rows: DataFrame) -> DataFrame:
     first, shift, witness, further or top.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col("group").cast("string")), F.lit(""))
-    leaves = _grown(_placed(rows.withColumns({"tree": tree, "node": F.col("leaf")}),
+    # sorting reads its input twice, which would digest every row twice
+    leaves = _grown(_placed(written(rows, "leaves").withColumns({"tree": tree, "node": F.col("leaf")}),
                             ["id", "leaf"])).withColumnRenamed("top", "subroot")
     groups = leaves.where("place = 0").select(
         F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("subroot").alias("node"))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.skew import hot_keys, salted_join
+from marquee.operators.steps import written
 
 #: Components are stored as multiples of 1 / SCALE, at most LARGEST of them.
 SCALE, LARGEST = 256, 1 << 26
@@ -198,8 +199,8 @@ def vector_codes(spark, sf_dir: str) -> DataFrame:
     share its label."""
     coded, books = compressed_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
     # nulls have a key of their own, which no label's text can equal
-    keyed = coded.withColumn("key", F.coalesce(F.concat(
-        F.lit("="), F.col("label").cast("string")), F.lit("")))
+    keyed = written(coded.withColumn("key", F.coalesce(F.concat(
+        F.lit("="), F.col("label").cast("string")), F.lit(""))), "codes")
     totals = keyed.groupBy("key").agg(F.sum("error").alias("label_error"))
     return salted_join(keyed, totals, "key", hot=hot_keys(keyed, "key")).select(
         F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error",

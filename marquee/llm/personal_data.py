@@ -28,8 +28,8 @@ from marquee.llm.words import rows
 from marquee.operators.steps import written
 
 KINDS = ("email", "ip", "card", "phone")
-#: Kinds whose numbers may be written as several words.
-_SPACED = ("card", "phone")
+#: Digits at most in numbers that may be written as several words.
+_LONGEST = {"card": 19, "phone": 15}
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -93,7 +93,7 @@ def _features(core: str, digits: str, before: str) -> list[int]:
 
 
 def _nodes(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
-    """(start, end, label, beside, link, features) of each word that may be
+    """(start, end, digits, label, beside, link, features) of each word that may be
     personal data.  ``beside`` tells that it follows the one before directly, and
     ``link`` is the first similar word."""
     nodes, first, at, end = [], {}, 0, -1
@@ -113,15 +113,15 @@ def _nodes(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
         beside = end >= 0 and text[end:m.start()].isspace()
         words = text[max(0, m.start() - 40):m.start()].split()
         before = words[-1].strip(":.,=").lower() if words else ""
-        nodes.append((start, stop, label, beside, link,
+        nodes.append((start, stop, len(digits), label, beside, link,
                       _features(core[0], digits, "" if _TELLING.search(before) else before)))
         end = m.end()
     return nodes
 
 
 _SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-_NODE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("label", pa.int32()),
-                   ("beside", pa.bool_()), ("link", pa.int32()),
+_NODE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digits", pa.int32()),
+                   ("label", pa.int32()), ("beside", pa.bool_()), ("link", pa.int32()),
                    ("features", pa.list_(pa.int32()))])
 
 
@@ -248,14 +248,18 @@ def settled_labels(graph: _Graph, field: Field, sweeps: int = 100) -> np.ndarray
 
 
 def _joined(nodes: list[dict], labels: list[int]) -> list[tuple[int, int, int]]:
-    """Spans of newly labelled words; numbers written as several are joined."""
-    found, before = [], 0
+    """Spans of newly labelled words; those that may be parts of one number are
+    joined."""
+    found, before, digits = [], 0, 0
     for node, label in zip(nodes, labels):
         new = label if not node["label"] else 0
-        if new and new == before and node["beside"] and KINDS[new - 1] in _SPACED:
+        digits += node["digits"]
+        if new and new == before and node["beside"] and digits <= _LONGEST.get(
+                KINDS[new - 1], 0):
             found[-1] = (*found[-1][:2], node["end"])
         elif new:
             found.append((node["start"], new - 1, node["end"]))
+            digits = node["digits"]
         before = new
     return found
 
@@ -291,8 +295,8 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     searched = written(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("t"))
                            .mapInArrow(_search, f"id {docs.schema[id_column].dataType.simpleString()}"
                                        f", spans {span}, nodes array<struct<start: int, end: int, "
-                                       "label: int, beside: boolean, link: int, "
-                                       "features: array<int>>>"), "searched")
+                                       "digits: int, label: int, beside: boolean, "
+                                       "link: int, features: array<int>>>"), "searched")
     fit = searched.where(F.size("nodes").between(1, longest))
     share = sample / max(fit.count(), sample)
     pick = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))

@@ -91,8 +91,9 @@ def test_documents_and_repeated_numbers(spark, tmp_path):
         for span in set(r.spans.split(",")) - {"", *listed} if r.doc_id < 400 else ():
             kind, start, end = span.split(":")
             assert kind == "phone"
-            assert re.fullmatch(PHONE, texts[r.doc_id][int(start):int(end)])
-            recovered += 1
+            whole = next(m for m in re.finditer(PHONE, texts[r.doc_id])
+                         if m.start() <= int(start) and int(end) <= m.end())
+            recovered += whole.span() == (int(start), int(end))
     lost = sum(len(re.findall(PHONE + " [0-9]", text)) for text in texts)
     assert recovered > lost / 2 > 0
     at = again.rindex("555-0143")

@@ -121,6 +121,7 @@ def extend_history(warehouse: Warehouse, table: str,
     # kept apart from the table, which both writes change
     out = written(_stored_layout(rows).select(*stored.columns), "history")
     closed = recent.where(~F.col("is_current")).select("id", "valid_from")
+    warehouse.recover(table)
     out.where(~F.col("is_current")).join(
         closed, ["id", "valid_from"], "left_anti").select(
         *stored.columns).write.insertInto(warehouse.qualified(table))

@@ -2,13 +2,15 @@
 swap in only after a check, partition listings and table replacement.
 
 Every write goes to a uniquely named staging table first and replaces the
-target by rename only once the staged copy is complete and checked, so a job
-stopped part-way leaves the previous table in the catalog.  A stop between two
-renames leaves it under another name, from which the next look-up brings it
-back.  Renaming a partitioned table in the session catalog keeps
-the old partition locations, so each rename of a partitioned table is
-followed by ``MSCK REPAIR TABLE``; the old table is dropped last, after the
-new one has been read back whole.
+target by rename only once the staged copy is complete and checked.  Renaming a
+partitioned table in the session catalog keeps the old partition locations, so
+each rename of a partitioned table is followed by ``MSCK REPAIR TABLE``; the old
+table is dropped last, after the new one has been read back whole.
+
+A table property tells which copies are whole and which are on the move.  At any
+moment of a replacement, and wherever it stops, one copy is whole.  Readers take
+that one where it is and rename nothing, so they can neither miss the table nor
+disturb the job that replaces it.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,12 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 BUCKET_COLUMN = "__bucket"
 
+#: Table property of copies that take part in a replacement, and its values: a
+#: copy that can stand in for the table, and one that is being renamed.
+STATE, WHOLE, MOVING = "marquee.copy", "whole", "moving"
+#: How often a reader looks for a table that is renamed at the same time.
+LOOKUPS = 100
+
 
 def _check_name(name: str) -> str:
     if not _NAME.match(name):
@@ -76,35 +85,82 @@ class Warehouse:
         return f"`{self.database}`.`{_check_name(table)}`"
 
     def exists(self, table: str) -> bool:
-        """Whether the table is there, after bringing it back if a stopped
-        swap left it renamed aside."""
-        return self._present(table) or self.recover(table)
+        """Whether the table can be read, if only from a copy that a running or
+        stopped replacement has under another name."""
+        return self._readable(table) is not None
 
     def _present(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
+    def _copies(self, table: str) -> list[str]:
+        """Staged and set-aside copies of ``table``, the latest first."""
+        names = [r["tableName"] for r in self.spark.sql(
+            f"SHOW TABLES IN `{self.database}` LIKE '{table}__*'").collect()]
+        found = [n for n in names if re.fullmatch(rf"{table}__(stage|old)_[0-9a-f]+", n, re.I)]
+        return sorted(found, key=lambda n: n.rsplit("_", 1)[1], reverse=True)
+
+    def _readable(self, table: str) -> str | None:
+        """The name under which ``table`` can be read now."""
+        for attempt in range(LOOKUPS):
+            try:
+                if self._present(table) and self._state(table) != MOVING:
+                    return table
+                for name in self._copies(table):
+                    if self._state(name) == WHOLE:
+                        return name
+                if not self._present(table):
+                    return None
+            except AnalysisException:  # renamed between two of these questions
+                if attempt == LOOKUPS - 1:
+                    raise
+            time.sleep(0.05)
+        return table
+
+    def _state(self, table: str) -> str | None:
+        return self.properties(table).get(STATE)
+
+    def _mark(self, table: str, state: str | None) -> None:
+        if state is None:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} "
+                           f"UNSET TBLPROPERTIES IF EXISTS ('{STATE}')")
+        else:
+            self.set_properties(table, {STATE: state})
+
+    def _rename(self, table: str, to: str, state: str | None) -> None:
+        """Rename a table that readers can do without, and leave it in ``state``."""
+        self._mark(table, MOVING)
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} "
+                       f"RENAME TO {self.qualified(to)}")
+        self.repair(to)
+        self._mark(to, state)
+
     def recover(self, table: str) -> bool:
-        """Rename the copy that a stopped swap set aside back to ``table``,
-        and tell whether there was one.  Copies left beside a present table
-        stay: they belong to the run that was stopped."""
-        aside = sorted(r["tableName"] for r in self.spark.sql(
-            f"SHOW TABLES IN `{self.database}` LIKE '{table}__old_*'").collect())
-        if not aside:
-            return False
-        self.spark.sql(f"ALTER TABLE {self.qualified(aside[-1])} "
-                       f"RENAME TO {self.qualified(table)}")
-        self.repair(table)
-        return True
+        """Bring ``table`` back under its own name if a replacement stopped
+        half-way, and tell whether it is there.  For writers that change a table
+        in place; other copies stay, since they belong to the stopped run."""
+        if self._present(table):
+            if self._state(table) == MOVING:
+                self.repair(table)
+                self._mark(table, None)
+            return True
+        copy = self._readable(table)
+        if copy is not None:
+            self._rename(copy, table, None)
+        return copy is not None
 
     def table(self, table: str) -> DataFrame:
         """The table read through the catalog.  Its cached file listing is
         refreshed first: writers in other sessions (a streaming query runs
         each micro-batch in a cloned session) do not invalidate this
         session's cache."""
-        name = self.qualified(table)
-        self.exists(table)
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        for attempt in range(LOOKUPS):
+            name = self.qualified(self._readable(table) or table)
+            try:
+                self.spark.catalog.refreshTable(name)
+                return self.spark.table(name)
+            except AnalysisException:  # renamed since it was looked up
+                if attempt == LOOKUPS - 1 or not self.exists(table):
+                    raise
 
     # -- provisioning --------------------------------------------------------
     def provision(self) -> None:
@@ -189,28 +245,18 @@ class Warehouse:
         """
         if expected_rows is None:
             expected_rows = self.count(staged)
+        replaces = self.recover(table)
+        self._mark(staged, WHOLE)
         old = None
-        if self.exists(table):
+        if replaces:
             old = f"{table}__old_{_suffix()}"
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(table)} "
-                f"RENAME TO {self.qualified(old)}")
-            self.repair(old)
-        self.spark.sql(
-            f"ALTER TABLE {self.qualified(staged)} "
-            f"RENAME TO {self.qualified(table)}")
-        self.repair(table)
+            self._rename(table, old, WHOLE)
+        self._rename(staged, table, None)
         seen = self.count(table)
         if seen != expected_rows:
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(table)} "
-                f"RENAME TO {self.qualified(staged)}")
-            self.repair(staged)
+            self._rename(table, staged, None)
             if old is not None:
-                self.spark.sql(
-                    f"ALTER TABLE {self.qualified(old)} "
-                    f"RENAME TO {self.qualified(table)}")
-                self.repair(table)
+                self._rename(old, table, None)
             raise SwapError(
                 f"{table}: {seen} rows visible after the swap, "
                 f"{expected_rows} staged")
@@ -243,6 +289,7 @@ class Warehouse:
     def append(self, df: DataFrame, table: str, *, fmt: str = "orc",
                partition_by: Sequence[str] = ()) -> DataFrame:
         """Append rows, creating the table on first use."""
+        self.recover(table)
         writer = df.write.format(fmt).mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -252,4 +299,5 @@ class Warehouse:
     # -- listing -------------------------------------------------------------
     def list_partitions(self, table: str) -> DataFrame:
         """Partitions of ``table`` as ``column=value`` rows."""
-        return self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}")
+        return self.spark.sql(
+            f"SHOW PARTITIONS {self.qualified(self._readable(table) or table)}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marquee import specs
 from marquee.functions.family import family_of
 from marquee.operators.numbering import number_sorted
+from marquee.operators.steps import written
 from marquee.plans import loads
 from marquee.warehouse import Bucketing, SwapError, Warehouse
 
@@ -20,6 +21,9 @@ TITLE_BUCKETS = Bucketing(10, "startYear")
 # The bridge keeps the exact genre text as a data column and partitions on a
 # copy of it: a partition value cannot hold '' (it reads back as null).
 GENRE_PARTITION = "genre_partition"
+#: Tasks at least that write alternative titles, so that few of them suffice to
+#: split a large locale.
+LOCALE_TASKS = 16
 
 
 def classify(titles: DataFrame, type_col: str = "type") -> DataFrame:
@@ -242,26 +246,28 @@ def person_title_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.write(known_for_rows(persons), "person_titles")
 
 
+def spread_locales(akas: DataFrame, tasks: int) -> DataFrame:
+    """``akas`` dealt to ``tasks`` tasks so that each locale lies together,
+    except that a locale with a large share of the rows (the world-wide region, a
+    null language) gets as many pieces as it fills tasks."""
+    total = akas.count()
+    # fewer than `tasks` locales can hold more than their share
+    large = (akas.groupBy(F.col("region").alias("r"), F.col("language").alias("l"))
+                 .agg(F.ceil(F.count(F.lit(1)) * tasks / max(total, 1)).alias("pieces"))
+                 .where("pieces > 1"))
+    same = F.col("region").eqNullSafe(F.col("r")) & F.col("language").eqNullSafe(F.col("l"))
+    piece = F.pmod(F.xxhash64("movie_id", "ordering"), F.coalesce("pieces", F.lit(1)))
+    return (akas.join(F.broadcast(large), same, "left").withColumn("piece", piece)
+                .repartition(tasks, "region", "language", "piece").select(akas.columns))
+
+
 def akas_by_locale(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Alternative titles partitioned by region, then language.  Each of the
-    few locales that hold a large share of the rows (the world-wide region, a
-    null language) is dealt over several tasks and files."""
+    """Alternative titles partitioned by region, then language, with the largest
+    locales in several files each."""
     wh = Warehouse.fresh(spark, "akas_by_locale")
-    akas = loads.current_table(spark, source_dir, specs.AKAS)
+    akas = written(loads.current_table(spark, source_dir, specs.AKAS), "akas")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), LOCALE_TASKS)
     cols = [c for c in akas.columns if c not in ("region", "language")]
-    parts = 16
-    counts = akas.groupBy("region", "language").agg(
-        F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).limit(parts)
-    largest = counts.collect()
-    total = akas.count()
-    part = F.lit(0)
-    for row in largest:
-        if row["n"] * parts > total:
-            part = F.when(F.col("region").eqNullSafe(F.lit(row["region"]))
-                          & F.col("language").eqNullSafe(F.lit(row["language"])),
-                          F.pmod(F.hash("movie_id", "ordering"), F.lit(parts))
-                          ).otherwise(part)
-    out = wh.write(akas.select(*cols, "region", "language"), "akas_by_locale",
-                   partition_by=["region", "language"],
-                   spread=["region", "language", part])
+    out = wh.write(spread_locales(akas, tasks).select(*cols, "region", "language"),
+                   "akas_by_locale", partition_by=["region", "language"])
     return out.select(*akas.columns)

@@ -108,6 +108,18 @@ def test_year_partitions_hold_one_file_each(spark, small_dir):
     assert max(files.values()) == 1
 
 
+def test_largest_locale_is_written_as_several_files(spark, small_dir):
+    out = curate.akas_by_locale(spark, small_dir)
+    region, language, rows = out.groupBy("region", "language").count().orderBy(
+        F.desc("count")).first()
+    folder = "/".join(f"{name}={value or '__HIVE_DEFAULT_PARTITION__'}" for name, value in
+                      (("region", region), ("language", language)))
+    files = _files_per_partition(out)
+    assert rows > out.count() / 3
+    assert next(n for path, n in files.items() if path.endswith(folder)) > 3
+    assert sum(files.values()) < len(files) + 2 * curate.LOCALE_TASKS
+
+
 def test_hot_partition_is_split_over_files(spark):
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(key)

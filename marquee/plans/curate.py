@@ -271,3 +271,37 @@ def akas_by_locale(spark: SparkSession, source_dir: str) -> DataFrame:
     out = wh.write(spread_locales(akas, tasks).select(*cols, "region", "language"),
                    "akas_by_locale", partition_by=["region", "language"])
     return out.select(*akas.columns)
+
+
+def regional_titles(akas: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per region and title released there, with its local names.
+
+    Regions that differ in case or surrounding spaces are one; a title without
+    known details or rating stays.  Names are gathered per region and title, so the
+    world-wide region is spread over all tasks.
+    """
+    ascii_letters = "abcdefghijklmnopqrstuvwxyz"
+    region = F.translate(F.trim("region"), ascii_letters, ascii_letters.upper())
+    local = akas.select(region.alias("region"), "movie_id", "title").where(
+        F.col("region") != "").groupBy("movie_id", "region").agg(
+        F.array_sort(F.collect_set("title")).alias("local_titles"))
+    known = titles.select(F.col("id").alias("movie_id"), "primaryTitle", "startYear", "genres")
+    scores = ratings.select(F.col("id").alias("movie_id"), "averageRating", "numVotes")
+    return local.join(known, "movie_id", "left").join(scores, "movie_id", "left")
+
+
+def regional_catalogues(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write each region's catalogue of the titles released there under a partition
+    of its own, so that one region is read without the others."""
+    wh = Warehouse.fresh(spark, "regional_catalogues")
+    akas, titles, ratings = (loads.current_table(spark, source_dir, spec)
+                             for spec in (specs.AKAS, specs.TITLES, specs.RATINGS))
+    return write_regional_catalogues(wh, regional_titles(akas, titles, ratings))
+
+
+def write_regional_catalogues(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Replace the regional catalogues and return them."""
+    columns = [c for c in rows.columns if c != "region"]
+    out = warehouse.write(rows.select(*columns, "region"), "regional_catalogues",
+                          partition_by=["region"], spread=["region"])
+    return out.select("region", *columns)

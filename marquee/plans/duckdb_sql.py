@@ -597,3 +597,66 @@ FILMS_BEFORE_AND_AFTER_JULY_SQL = (
     "FILTER (WHERE later) AS nb_after FROM (" + _recent_film_genres(
         "snapshot_ts <= TIMESTAMPTZ '2026-07-01 00:00:00+00'", "false") + " UNION ALL "
     + _recent_film_genres("true", "true") + ") GROUP BY 1, 2")
+
+
+def _withdrawn(spec) -> str:
+    """What became of the records that one table's faulty deliveries brought."""
+    key = ", ".join(spec.raw_key)
+    day = "CAST(snapshot_ts AT TIME ZONE 'UTC' AS DATE)"
+    return (
+        f"SELECT '{spec.raw_name}' AS table_name, count(*) AS nb_delivered, "
+        "count(*) FILTER (WHERE latest = DATE '2026-06-15' AND earliest < latest) "
+        "AS nb_restored, count(*) FILTER (WHERE latest = DATE '2026-06-15' "
+        "AND earliest = latest) AS nb_removed, "
+        "count(*) FILTER (WHERE latest > DATE '2026-06-15') AS nb_superseded "
+        f"FROM (SELECT {key}, min({day}) AS earliest, max({day}) AS latest "
+        f"FROM {spec.raw_name} GROUP BY {key} "
+        f"HAVING bool_or({day} = DATE '2026-06-15'))")
+
+
+WITHDRAWN_DELIVERY_SQL = " UNION ALL ".join(map(_withdrawn, specs.ALL_SPECS))
+
+ERASED_PEOPLE_SQL = (
+    f"WITH {PERSONS_CTE}, {PRINCIPALS_CTE}, {CREW_CTE} SELECT person_id, "
+    "(SELECT count(*) FROM persons WHERE id = person_id) AS nb_records, "
+    "(SELECT count(*) FROM principals p WHERE p.person_id = e.person_id) AS nb_credits, "
+    "(SELECT count(*) FROM crew WHERE list_contains(directors, person_id)) AS nb_directed, "
+    "(SELECT count(*) FROM crew WHERE list_contains(writers, person_id)) AS nb_written "
+    "FROM unnest(['nm39990001', 'nm40000020', 'nm40000033', 'nm00000000']) e(person_id)")
+
+REGIONAL_CATALOGUES_SQL = (
+    f"WITH {TITLES_CTE}, {RATINGS_CTE}, {AKAS_CTE}, locals AS (SELECT "
+    "translate(trim(region, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') "
+    "AS region, movie_id, coalesce(list_sort(list(DISTINCT title) FILTER (WHERE title IS NOT "
+    "NULL)), []) AS local_titles FROM akas WHERE trim(region, ' ') <> '' GROUP BY 1, 2) "
+    "SELECT region, movie_id, local_titles, primaryTitle, startYear, genres, averageRating, "
+    "numVotes FROM locals LEFT JOIN titles t ON t.id = movie_id "
+    "LEFT JOIN ratings r ON r.id = movie_id")
+
+TITLE_RATING_TIMELINE_SQL = (
+    f"WITH d AS (SELECT DISTINCT ON (tconst, snapshot_ts) tconst AS id, snapshot_ts AS ts, "
+    f"{_txt('titleType')} AS type, {_txt('primaryTitle')} AS primaryTitle, "
+    f"{_int('startYear')} AS startYear FROM title_basics), "
+    f"r AS (SELECT DISTINCT ON (tconst, snapshot_ts) tconst AS id, snapshot_ts AS ts, "
+    f"{_float('averageRating')} AS averageRating, {_uint('numVotes', trim=True)} AS numVotes "
+    "FROM title_ratings), "
+    "m AS (SELECT id, ts FROM d UNION SELECT id, ts FROM r), "
+    "i AS (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS until FROM m) "
+    "SELECT i.id, i.ts AS valid_from, until AS valid_to, type, primaryTitle, startYear, "
+    "averageRating, numVotes FROM i ASOF JOIN d ON i.id = d.id AND i.ts >= d.ts "
+    "ASOF LEFT JOIN r ON i.id = r.id AND i.ts >= r.ts")
+
+WEEKLY_VOTE_CHART_SQL = (
+    f"WITH {TITLES_CTE}, v AS (SELECT tconst AS id, snapshot_ts AS ts, CAST(date_trunc('week', "
+    f"snapshot_ts AT TIME ZONE 'UTC') AS DATE) AS week, {_uint('numVotes', trim=True)} AS votes "
+    "FROM title_ratings WHERE votes IS NOT NULL), "
+    "w AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) "
+    "AS week FROM v), "
+    "e AS (SELECT w.week, i.id, coalesce((SELECT arg_max(votes, ts) FROM v WHERE v.id = i.id "
+    "AND v.week <= w.week), 0) AS votes FROM w, (SELECT DISTINCT id FROM v) i), "
+    "g AS (SELECT week, id, votes - lag(votes) OVER (PARTITION BY id ORDER BY week) AS gained "
+    "FROM e), c AS (SELECT week, row_number() OVER (PARTITION BY week ORDER BY gained DESC, id) "
+    "AS rank, id, gained FROM g WHERE gained > 0 QUALIFY rank <= 100) "
+    "SELECT c.week, c.rank, c.id, primaryTitle, c.gained AS votes_gained, p.rank AS previous_rank, "
+    "(SELECT count(*) FROM c o WHERE o.id = c.id AND o.week <= c.week) AS weeks_on_chart "
+    "FROM c LEFT JOIN c p ON p.id = c.id AND p.week = c.week - 7 LEFT JOIN titles t ON t.id = c.id")

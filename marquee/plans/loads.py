@@ -11,14 +11,19 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee import specs
 from marquee.functions.decode import decode_columns
 from marquee.operators.current import latest_per_key
+from marquee.plans.erasure import without_erased
 from marquee.sources.delimited import dump_files, read_dump
 from marquee.sources.raw import read_raw
 from marquee.warehouse import Warehouse
 
+#: Column of stored tables that keeps the text of a record's position.
+POSITION_TEXT = "ordering_text"
+
 
 def decode(raw: DataFrame, spec: specs.TableSpec,
            compat: bool = False) -> DataFrame:
@@ -27,19 +32,38 @@ def decode(raw: DataFrame, spec: specs.TableSpec,
 
 
 def current(raw: DataFrame, spec: specs.TableSpec, compat: bool = False,
-            as_of=None) -> DataFrame:
-    """Typed current record of every key of a raw delivery history."""
-    return decode(latest_per_key(raw, spec.raw_key, as_of=as_of), spec, compat)
+            as_of=None, position_text: bool = False) -> DataFrame:
+    """Typed current record of every key of a raw delivery history.
+
+    Records with a position are told apart by its text, since several texts can
+    decode to one number or to none.  With ``position_text`` it is kept.
+    """
+    rows = latest_per_key(raw, spec.raw_key, as_of=as_of)
+    kept = [F.col(c).alias(POSITION_TEXT) for c in spec.raw_key[1:] if position_text]
+    return rows.select(*decode_columns(spec, compat=compat), *kept)
 
 
 def current_table(spark: SparkSession, source_dir: str,
                   spec: specs.TableSpec, compat: bool = False,
-                  files: bool = False, as_of=None) -> DataFrame:
+                  files: bool = False, as_of=None,
+                  position_text: bool = False) -> DataFrame:
     """The typed current records of one dump, from Parquet or, with
     ``files``, from tab-separated dump files."""
     raw = (read_dump(spark, dump_files(source_dir, spec), spec) if files
            else read_raw(spark, source_dir, spec))
-    return current(raw, spec, compat, as_of)
+    return current(raw, spec, compat, as_of, position_text)
+
+
+def record_key(spec: specs.TableSpec) -> list[str]:
+    """Columns that tell the records of a stored table apart."""
+    return [spec.key[0], *[POSITION_TEXT for _ in spec.raw_key[1:]]]
+
+
+def with_record_key(stored: DataFrame, spec: specs.TableSpec) -> DataFrame:
+    """A stored table with its record key.  Where the texts of positions were not
+    kept, the numbers stand in for them."""
+    missing = set(record_key(spec)) - set(stored.columns)
+    return stored.withColumns({c: F.col(spec.key[1]).cast("string") for c in missing})
 
 
 def key_properties(spec: specs.TableSpec) -> dict[str, str]:
@@ -71,9 +95,11 @@ def provision_catalog(warehouse: Warehouse, compat: bool = False) -> None:
 def load_table(spark: SparkSession, source_dir: str, spec: specs.TableSpec,
                warehouse: Warehouse, compat: bool = False,
                table: str | None = None, files: bool = False,
-               as_of=None) -> DataFrame:
-    """Replace the typed table of ``spec`` with the current decoded rows."""
-    typed = current_table(spark, source_dir, spec, compat, files, as_of)
+               as_of=None, position_text: bool = False) -> DataFrame:
+    """Replace the typed table of ``spec`` with the current decoded rows, those of
+    erased people left out."""
+    typed = without_erased(warehouse, current_table(
+        spark, source_dir, spec, compat, files, as_of, position_text), spec)
     return warehouse.write(typed, table or spec.table,
                            properties=key_properties(spec))
 
@@ -83,9 +109,9 @@ def update_table(deliveries: DataFrame, spec: specs.TableSpec, warehouse: Wareho
     """Bring the typed table of ``spec`` up to date with newly delivered raw
     rows; of each record the latest delivery stays.  The result is stored as
     ``table`` if that is given."""
-    stored = warehouse.table(spec.table)
-    new = current(deliveries, spec)
-    merged = latest_per_key(stored.select(new.columns).unionByName(new), spec.key)
+    stored = with_record_key(warehouse.table(spec.table), spec)
+    new = without_erased(warehouse, current(deliveries, spec, position_text=True), spec)
+    merged = latest_per_key(stored.select(new.columns).unionByName(new), record_key(spec))
     return warehouse.write(merged, table or spec.table,
                            properties=key_properties(spec))
 
@@ -98,10 +124,12 @@ def load_all(spark: SparkSession, source_dir: str, warehouse: Warehouse,
     jobs share the cluster), and raise the first failure once the running
     loads have finished.  Each load replaces its table through a staged
     copy, so a failed run leaves every table readable and a rerun is
-    idempotent.  ``names`` gives other names to some of the tables."""
+    idempotent.  ``names`` gives other names to some of the tables.  Texts of
+    positions are kept, so that later deliveries find their records."""
     def one(spec: specs.TableSpec) -> DataFrame:
         return load_table(spark, source_dir, spec, warehouse, compat,
-                          (names or {}).get(spec.table), files, as_of)
+                          (names or {}).get(spec.table), files, as_of,
+                          position_text=True)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {spec.table: pool.submit(one, spec)
                    for spec in specs.ALL_SPECS}
@@ -172,7 +200,8 @@ def load_dump_files(spark: SparkSession, path: str, spec: specs.TableSpec,
     """Load tab-separated dump files (plain or gzipped, one header line
     each) under ``path`` into the typed table of ``spec``: the same current
     records and decoding as a load from the Parquet dump."""
-    typed = current(read_dump(spark, path, spec), spec, compat)
+    typed = without_erased(warehouse, current(read_dump(spark, path, spec), spec, compat),
+                           spec)
     return warehouse.write(typed, table or spec.table,
                            properties=key_properties(spec))
 

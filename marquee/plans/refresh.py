@@ -41,7 +41,7 @@ def refresh(spark: SparkSession, source_dir: str,
     loads.provision_catalog(warehouse)
     loads.load_all(spark, source_dir, warehouse, names={curate.TITLES: LOADED},
                    files=files, as_of=None if until is None else F.lit(until))
-    return _curate_and_report(warehouse)
+    return curate_and_report(warehouse)
 
 
 def refresh_later(spark: SparkSession, source_dir: str, warehouse: Warehouse,
@@ -52,10 +52,10 @@ def refresh_later(spark: SparkSession, source_dir: str, warehouse: Warehouse,
         later = read_raw(spark, source_dir, spec).where(F.col(specs.SNAPSHOT) > F.lit(since))
         loads.update_table(later, spec, warehouse,
                            LOADED if spec.table == curate.TITLES else None)
-    return _curate_and_report(warehouse)
+    return curate_and_report(warehouse)
 
 
-def _curate_and_report(warehouse: Warehouse) -> DataFrame:
+def curate_and_report(warehouse: Warehouse) -> DataFrame:
     """Curated titles, genre bridge and reports from the loaded tables."""
     warehouse.write(reports.count_per_type(warehouse.table(LOADED)),
                     "titles_per_type")
@@ -85,9 +85,9 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_figures(table: DataFrame, name: str) -> DataFrame:
-    """One row per column of ``table``, delivery time left out: its rows, the
-    values that are not null, and the distinct ones among them."""
-    columns = [c for c in table.columns if c != specs.SNAPSHOT]
+    """One row per column of ``table``, delivery time and texts of positions
+    left out: its rows, the values that are not null, and the distinct ones among them."""
+    columns = [c for c in table.columns if c not in (specs.SNAPSHOT, loads.POSITION_TEXT)]
     wide = table.agg(F.count(F.lit(1)).alias("nb_rows"), *[
         F.struct(F.lit(c).alias("column_name"), F.count(c).alias("nb_filled"),
                  F.count_distinct(c).alias("nb_distinct")).alias(c) for c in columns])

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.plans import (changes, curate, duckdb_sql as S, filmographies, loads,
-                           quarantine, reports)
+                           quarantine, reports, timeline)
 from tests.compare import assert_same
 
 CASES = {
@@ -93,6 +93,9 @@ CASES = {
     "top_rated_films": (reports.top_rated_films, S.TOP_RATED_FILMS_SQL),
     "filmographies": (filmographies.filmographies, S.FILMOGRAPHIES_SQL),
     "catalogue_change_log": (changes.catalogue_change_log, S.CATALOGUE_CHANGE_LOG_SQL),
+    "regional_catalogues": (curate.regional_catalogues, S.REGIONAL_CATALOGUES_SQL),
+    "title_rating_timeline": (timeline.title_rating_timeline, S.TITLE_RATING_TIMELINE_SQL),
+    "weekly_vote_chart": (timeline.weekly_vote_chart, S.WEEKLY_VOTE_CHART_SQL),
     "quarantine_bad_records": (quarantine.quarantine_bad_records, S.FAULTY_FIELDS_SQL),
 }
 

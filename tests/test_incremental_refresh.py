@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from marquee import specs
 from marquee.plans import curate, refresh
 from marquee.plans.duckdb_sql import FILMS_BEFORE_AND_AFTER_JULY_SQL
 from marquee.plans.history import AS_OF_DEFAULT
+from marquee.sources.raw import raw_schema
 from marquee.warehouse import Warehouse
 from tests.compare import assert_same
 
@@ -26,3 +29,20 @@ def test_later_deliveries_complete_every_table(spark, odd_dir):
 def test_films_before_and_after(spark, odd_dir):
     assert_same(refresh.incremental_refresh(spark, odd_dir), odd_dir,
                 FILMS_BEFORE_AND_AFTER_JULY_SQL)
+
+
+def test_positions_that_decode_alike_are_records_of_their_own(spark, tmp_path):
+    # made-up credits; three of the four positions cannot be read as numbers
+    for spec in specs.ALL_SPECS:
+        early, late = AS_OF_DEFAULT, AS_OF_DEFAULT + dt.timedelta(days=1)
+        rows = [] if spec is not specs.PRINCIPALS else [
+            ("t1", position, "p1", None, None, None, ts) for position in ("1", "x", "y", "z", "01")
+            for ts in ([early] if position in "1x" else [late])]
+        spark.createDataFrame(rows, raw_schema(spec)).write.parquet(
+            str(tmp_path / f"{spec.raw_name}.parquet"))
+    wh = Warehouse.fresh(spark, "positions")
+    refresh.refresh(spark, str(tmp_path), wh, until=AS_OF_DEFAULT)
+    assert wh.table("principals").count() == 2
+    for _ in range(2):
+        refresh.refresh_later(spark, str(tmp_path), wh, AS_OF_DEFAULT)
+        assert wh.table("principals").count() == 5

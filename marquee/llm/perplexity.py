@@ -76,32 +76,51 @@ def _items(words: np.ndarray, ids: np.ndarray) -> np.ndarray:
                     len(words) + (ids >> _SHAPE_SHIFT).astype(np.int64))
 
 
-def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """(word, n) over all texts, words as 64-bit ids."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_ids(docs: DataFrame, id_column: str = "doc_id",
+             text_column: str = "text") -> DataFrame:
+    """(id, row, words) for every row: its words as 64-bit ids, written once so that
+    texts are split and hashed only here.  ``row`` is a hash of the whole row.
+    Null texts count as empty and consist of the end alone."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds()
         for batch in batches:
-            found = [ids.tokens(text) for text, in rows([batch])]
+            words = [ids.tokens(text).tobytes() for text, in rows([batch.select([2])])]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(words, pa.binary())],
+                names=["id", "row", "words"])
+
+    return written(docs.select(
+        F.col(id_column).cast("long").alias("id"), F.xxhash64(id_column, text_column).alias("row"),
+        text_bytes(text_column)).mapInArrow(hashed, "id long, row long, words binary"),
+        "word-ids")
+
+
+def _ids(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, np.uint64)
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, n) over all ``texts`` (with ``words``)."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_ids(text) for text, in rows([batch])]
             words, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]),
                                  return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-    return (docs.select(text_bytes(text_column))
-                .mapInArrow(counted, "word long, n long")
-                .groupBy("word").agg(F.sum("n").alias("n")))
+    return (texts.select("words").mapInArrow(counted, "word long, n long")
+                 .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def item_pairs(docs: DataFrame, words: np.ndarray,
-               text_column: str = "text") -> DataFrame:
+def item_pairs(texts: DataFrame, words: np.ndarray) -> DataFrame:
     """(pair, n): how often an item follows another, over all texts."""
     size = len(words) + SHAPES
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds()
         total = np.zeros(size * size, np.int64)
         for text, in rows(batches):
-            items = _items(words, ids.tokens(text))
+            items = _items(words, _ids(text))
             np.add.at(total, np.roll(items, 1) * size + items, 1)
         at = np.flatnonzero(total)
         for start in range(0, len(at), 1 << 18):
@@ -109,20 +128,20 @@ def item_pairs(docs: DataFrame, words: np.ndarray,
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part), pa.array(total[part])], names=["pair", "n"])
 
-    return (docs.select(text_bytes(text_column))
-                .mapInArrow(counted, "pair long, n long")
-                .groupBy("pair").agg(F.sum("n").alias("n")))
+    return (texts.select("words").mapInArrow(counted, "pair long, n long")
+                 .groupBy("pair").agg(F.sum("n").alias("n")))
 
 
 def _h(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange_clusters(pairs: np.ndarray, classes: int,
-                      rounds: int = 10) -> np.ndarray:
+def exchange_clusters(pairs: np.ndarray, classes: int) -> np.ndarray:
     """Class of each item: items move one by one to the class that raises the
-    likelihood of the pair counts most, until none moves."""
+    likelihood of the pair counts most, until none moves.  Every move raises it by
+    more than rounding can, so this ends."""
     size = len(pairs)
+    least = 1e-6 + 1e-12 * float(_h(pairs.sum()))
     pairs = pairs.astype(np.float64)
     order = np.argsort(-pairs.sum(axis=0), kind="stable")
     label = np.empty(size, np.int64)
@@ -130,7 +149,8 @@ def exchange_clusters(pairs: np.ndarray, classes: int,
     member = np.eye(classes)[label]
     after, before = pairs @ member, pairs.T @ member  # item by class
     table = member.T @ after
-    for _ in range(rounds):
+    moved = 1
+    while moved:
         moved = 0
         for item in order.tolist():
             old = label[item]
@@ -146,12 +166,12 @@ def exchange_clusters(pairs: np.ndarray, classes: int,
             here = np.diagonal(table)
             gain += (_h(here + right + left + own) - _h(here + right)
                      - _h(here + left) + _h(here))
-            for sums, add in ((table.sum(axis=1), right.sum() + own),
-                              (table.sum(axis=0), left.sum() + own)):
-                # the other classes' sums change alike wherever the item goes
+            # a class keeps its pairs with the item wherever that goes
+            for sums, add in ((table.sum(axis=1) + left, right.sum() + own),
+                              (table.sum(axis=0) + right, left.sum() + own)):
                 gain -= _h(sums + add) - _h(sums)
             new = int(gain.argmax())
-            if gain[new] <= gain[old] + 1e-6:
+            if gain[new] <= gain[old] + least:
                 new = old
             table[new] += right
             table[:, new] += left
@@ -163,13 +183,11 @@ def exchange_clusters(pairs: np.ndarray, classes: int,
                                      (before, pairs[item])):
                     sums[:, old] -= column
                     sums[:, new] += column
-        if not moved:
-            break
     return label
 
 
-def word_contexts(docs: DataFrame, words: np.ndarray, label: np.ndarray,
-                  classes: int, text_column: str = "text") -> DataFrame:
+def word_contexts(texts: DataFrame, words: np.ndarray, label: np.ndarray,
+                  classes: int) -> DataFrame:
     """(word, context, n) for all words but ``words``: how often a class comes
     next (context below ``classes``) or before (``classes`` more)."""
     def counted(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -181,9 +199,9 @@ def word_contexts(docs: DataFrame, words: np.ndarray, label: np.ndarray,
              pa.array(n)], names=["word", "context", "n"])
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, found, size = WordIds(), [], 0
+        found, size = [], 0
         for text, in rows(batches):
-            tokens = ids.tokens(text)
+            tokens = _ids(text)
             items = _items(words, tokens)
             kind, other = label[items], items >= len(words)
             found += [(tokens[other], np.roll(kind, -1)[other]),
@@ -197,9 +215,8 @@ def word_contexts(docs: DataFrame, words: np.ndarray, label: np.ndarray,
 
     # dealt by word alone, so that a word's contexts are summed and gathered
     # without a second shuffle
-    return (docs.select(text_bytes(text_column))
-                .mapInArrow(contexts, "word long, context int, n long")
-                .repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n")))
+    return (texts.select("words").mapInArrow(contexts, "word long, context int, n long")
+                 .repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n")))
 
 
 def _best_classes(table: np.ndarray, old: np.ndarray, context: np.ndarray,
@@ -240,19 +257,33 @@ def other_words(contexts: DataFrame, table: np.ndarray,
     ).mapInArrow(chosen, "word long, n long, class int")
 
 
-def fit_classes(docs: DataFrame, text_column: str = "text", clustered: int = 1000,
-                classes: int = 64, frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
-    """The model of all texts in ``docs`` but for its transitions, and (word,
-    n, class) of all words that are not clustered one by one."""
+def _most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """Words of ``words`` (with ``n``) above a count that at most ``most`` of them
+    reach.  The count is read off a histogram, so no task sorts words."""
+    step = F.floor(F.log2("n") * 16)
+    sizes = words.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("size")).collect()
+    least, room = 64 * 16, most
+    for row in sorted(sizes, reverse=True):
+        room -= row["size"]
+        if room < 0:
+            break
+        least = row["step"]
+    return words.where(step >= least)
+
+
+def fit_classes(texts: DataFrame, clustered: int = 1000, classes: int = 64,
+                frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
+    """The model of all ``texts`` (with ``words``) but for its transitions, and
+    (word, n, class) of all words that are not clustered one by one."""
     if classes > 256:
         raise ValueError("a class is kept in one byte, so there are 256 at most")
-    top = word_counts(docs, text_column).orderBy(F.desc("n"), "word").limit(
+    top = word_counts(texts).orderBy(F.desc("n"), "word").limit(
         min(clustered, frequent)).toArrow()
     ids, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(ids)
     words, n = ids[order], n[order]
     size = len(words) + SHAPES
-    found = item_pairs(docs, words, text_column).toArrow()
+    found = item_pairs(texts, words).toArrow()
     pairs = np.zeros(size * size, np.int64)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     pairs = pairs.reshape(size, size)
@@ -260,7 +291,7 @@ def fit_classes(docs: DataFrame, text_column: str = "text", clustered: int = 100
     member = np.eye(classes)[label]
     own, shapes = label[:len(words)], label[len(words):]
     others = written(other_words(
-        word_contexts(docs, words, label, classes, text_column),
+        word_contexts(texts, words, label, classes),
         member.T @ pairs @ member, shapes), "words")
     total = np.bincount(own, n, classes)
     types = np.bincount(own, minlength=classes)
@@ -268,7 +299,7 @@ def fit_classes(docs: DataFrame, text_column: str = "text", clustered: int = 100
             F.sum("n"), F.count(F.lit(1))).collect():
         total[kind] += tokens
         types[kind] += kinds
-    more = others.orderBy(F.desc("n"), "word").limit(frequent - len(words)).toArrow()
+    more = _most_frequent(others, frequent - len(words)).toArrow()
     ids = np.concatenate([words, more["word"].to_numpy().view(np.uint64)])
     order = np.argsort(ids)
     return ClassModel(
@@ -278,25 +309,24 @@ def fit_classes(docs: DataFrame, text_column: str = "text", clustered: int = 100
         np.log10(total + types + 1), int(total.sum()), int(types.sum())), others
 
 
-def class_sequences(docs: DataFrame, model: ClassModel, others: DataFrame,
-                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_tokens, n_known, seen, kinds) for every row: the classes of its
-    tokens, a byte each, and the sum of log10(count + 1) over them.
+def class_sequences(texts: DataFrame, model: ClassModel, others: DataFrame) -> DataFrame:
+    """(id, n_tokens, n_known, seen, kinds) for every row of ``texts``, as
+    :func:`word_ids` returns them: the classes of its tokens, a byte each, and the
+    sum of log10(count + 1) over them.
 
-    Null texts count as empty and consist of the end alone.  Rare words are
-    joined from ``others``, so every word has its exact count and its class
-    however large the vocabulary is.
+    Rare words are joined from ``others``, so every word has its exact count and its
+    class however large the vocabulary is.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, ids = shared.value, WordIds()
+        m = shared.value
         known = len(m.frequent) > 0
         logs = np.log10(m.counts + 1)
         for batch in batches:
             out = []
             for doc, row, text in rows([batch]):
-                tokens = ids.tokens(text)
+                tokens = _ids(text)
                 kinds = m.shapes[tokens >> _SHAPE_SHIFT]
                 hit = np.zeros(len(tokens), bool)
                 seen = 0.0
@@ -327,10 +357,7 @@ def class_sequences(docs: DataFrame, model: ClassModel, others: DataFrame,
                 [*columns, pa.array(out, pa.binary())],
                 names=["id", "n_tokens", "n_known", "seen", "kinds"])
 
-    partial = written(docs.select(
-        F.col(id_column).cast("long").alias("id"),
-        F.xxhash64(id_column, text_column).alias("row"),
-        text_bytes(text_column).alias("text")).mapInArrow(
+    partial = written(texts.select("id", "row", "words").mapInArrow(
         looked_up, "id long, row long, n_tokens long, hits long, seen double, "
                    "kinds binary, places array<long>, rare array<long>"), "lookups")
     rare = (partial.where(F.size("rare") > 0).dropDuplicates(["row"])
@@ -408,9 +435,9 @@ def fit_class_model(docs: DataFrame, text_column: str = "text",
                     frequent: int = 200_000) -> tuple[ClassModel, DataFrame]:
     """The model of all texts in ``docs``, and (word, n, class) of all words
     that are not clustered one by one."""
-    model, others = fit_classes(docs, text_column, clustered, classes, frequent)
-    sequences = class_sequences(docs.withColumn("__id", F.lit(0)), model, others,
-                                "__id", text_column)
+    texts = word_ids(docs.withColumn("__id", F.lit(0)), "__id", text_column)
+    model, others = fit_classes(texts, clustered, classes, frequent)
+    sequences = class_sequences(texts, model, others)
     return with_transitions(model, sequences), others
 
 
@@ -418,7 +445,7 @@ def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame,
                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The scores of :func:`sequence_scores` for every row of ``docs``."""
     return sequence_scores(
-        class_sequences(docs, model, others, id_column, text_column), model)
+        class_sequences(word_ids(docs, id_column, text_column), model, others), model)
 
 
 def document_scores(spark, sf_dir: str) -> DataFrame:
@@ -429,8 +456,9 @@ def document_scores(spark, sf_dir: str) -> DataFrame:
     def held_out(name: str):
         return F.coalesce(F.crc32(F.col(name).cast("string")) % 7 == 2, F.lit(False))
 
-    model, others = fit_classes(docs.where(~held_out("doc_id")))
-    sequences = written(class_sequences(docs, model, others), "classes")
+    texts = word_ids(docs)
+    model, others = fit_classes(texts.where(~held_out("id")))
+    sequences = written(class_sequences(texts, model, others), "classes")
     model = with_transitions(model, sequences.where(~held_out("id")))
     return sequence_scores(sequences, model).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens",

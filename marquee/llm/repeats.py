@@ -137,7 +137,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id",
                         & F.col(text_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc"),
         F.xxhash64(text_column).alias("key"), text_bytes(text_column).alias("text"))
-    phrases = source.mapInArrow(_index(window), "phrase long, doc long, place long")
+    # read twice, so texts are split and hashed once
+    phrases = written(source.mapInArrow(
+        _index(window), "phrase long, doc long, place long"), "phrases")
     references = written(
         phrases.groupBy("phrase").agg(F.min(F.struct("doc", "place")).alias("first"),
                                       F.max("doc").alias("last"))

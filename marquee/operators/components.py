@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import hot_keys, salted_join
 from marquee.operators.steps import written
 
+#: Links from which on a node's rows are dealt to several tasks.
+HUB = 100_000
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the node's least neighbour."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"),
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("dst").alias("src"),
                                           F.col("src").alias("dst")))
-    least = both.groupBy("src").agg(F.min("dst").alias("least"))
-    return (both.join(least, "src").where(F.col("dst") > F.col("src"))
-                .select(F.col("dst").alias("src"),
-                        F.least("src", "least").alias("dst")).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the least of them."""
+def with_least(edges: DataFrame, hubs: Sequence) -> DataFrame:
+    """``edges`` with the ``least`` node linked to each ``src``."""
     least = edges.groupBy("src").agg(F.min("dst").alias("least"))
-    moved = (edges.join(least, "src").where(F.col("dst") != F.col("least"))
-                  .select(F.col("dst").alias("src"),
-                          F.col("least").alias("dst")))
-    return moved.unionByName(
-        least.withColumnRenamed("least", "dst")).distinct()
+    return salted_join(edges, least, "src", hot=hubs)
+
+
+def _large_star(edges: DataFrame, hubs: Sequence) -> DataFrame:
+    """Link every larger neighbour of a node to the node's least neighbour."""
+    return (with_least(both_ways(edges), hubs).where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"),
+                    F.least("src", "least").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame, hubs: Sequence) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them."""
+    moved = (with_least(edges, hubs).where(F.col("dst") != F.col("least"))
+             .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
+    return moved.unionByName(edges.groupBy("src").agg(F.min("dst").alias("dst"))).distinct()
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -55,4 +66,6 @@ def component_labels(edges: DataFrame) -> DataFrame:
                 current.select(F.col("dst").alias("node"),
                                F.col("dst").alias("component")).distinct())
         seen = state
-        current = written(_small_star(_large_star(current)), "edges")
+        # the large star gives no node more links than it had
+        hubs = hot_keys(both_ways(current), "src", min_rows=HUB) if state[0] >= HUB else ()
+        current = written(_small_star(_large_star(current, hubs), hubs), "edges")

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import text_bytes
-from marquee.operators.components import component_labels
+from marquee.operators.components import HUB, component_labels
+from marquee.operators.skew import hot_keys, salted_join
 from marquee.operators.steps import written
 
 BITS = 64
@@ -161,8 +162,9 @@ def similar_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
     bit = F.col("bit")
     # few distinct fingerprints fit one partition, but each becomes 64 rows
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # dealt by an expression: rows dealt by the column itself would stay as they are
     index = written(
-        prints.repartition(tasks, "simhash").select(
+        prints.repartition(tasks, F.xxhash64("simhash")).select(
             "simhash", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("bit"))
         .select(F.xxhash64(
             bit, F.col("simhash")
@@ -207,7 +209,9 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id",
                        "left").withColumn(
         "component", F.coalesce("component", "simhash"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = named.join(smallest, "component").select("simhash", "component_id")
+    # links of a large group would otherwise meet in one task
+    found = salted_join(named, smallest, "component", hot=hot_keys(
+        labels, "component", min_rows=HUB)).select("simhash", "component_id")
     return prints.join(found, "simhash").select(
         "id", "text_key", "simhash", "component_id")
 

@@ -95,14 +95,15 @@ def _parse(window: int):
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            out = []
-            for doc, key, text, pointers in rows([batch]):
-                phrase, reference, place = (
-                    np.array([p[name] for p in pointers], np.int64)
-                    for name in ("phrase", "reference", "place"))
+            out, pointers = [], batch.column(3)
+            phrase, reference, place = (pointers.flatten().field(name).to_numpy()
+                                        for name in ("phrase", "reference", "place"))
+            bounds = np.cumsum([0, *pointers.value_lengths().to_numpy()]).tolist()
+            for k, (doc, key, text) in enumerate(rows([batch.select([0, 1, 2])])):
+                own = slice(bounds[k], bounds[k + 1])
                 starts, ends, used, open_ = _factors(
                     doc, known.of(text.split()), window,
-                    phrase.view(np.uint64), reference, place)
+                    phrase[own].view(np.uint64), reference[own], place[own])
                 out.append({
                     "doc": doc, "key": key,
                     "factors": [{"start": s, "length": e - s, "reference": r}

@@ -15,8 +15,9 @@ import base64
 import os
 import re
 import struct
+from collections import Counter
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -168,7 +169,7 @@ def packing_plan(counts: dict[int, int], size: int) -> list[tuple[tuple, int]]:
     while left.any():
         # the longest piece left, then whatever still fits, longest first
         lengths, room, rest = [], size, left.copy()
-        for length in range(size, 0, -1):
+        for length in reversed(present):
             n = int(min(rest[length], room // length))
             lengths += [length] * n
             room -= n * length
@@ -183,28 +184,32 @@ def pack(pieces: DataFrame, window: int = 2048, grain: int = 16) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` added: no sequence holds
     more than ``window`` tokens, and offsets leave no gap.
 
-    Lengths are planned in steps of ``grain`` tokens, so a sequence is filled
-    up to a few tokens per piece.  Repeated pieces are packed each.
+    Pieces of up to eight times ``grain`` tokens are planned by their exact
+    length and longer ones in steps of ``grain``, so a sequence is filled up to
+    a few tokens per long piece.  Repeated pieces are packed each.
     """
     spark = pieces.sparkSession
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    steps = F.least(F.ceil(F.col("length") / grain) * grain, F.lit(window))
     binned = written(
-        pieces.withColumn("bin", F.ceil(F.col("length") / grain))
+        pieces.withColumn("bin", F.when(F.col("length") <= 8 * grain, F.col("length"))
+                                  .otherwise(steps))
               .withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"),
                                          F.lit(salts)))
               .withColumn("piece", F.monotonically_increasing_id()), "pieces")
     parts = binned.groupBy("bin", "salt").agg(F.count(F.lit(1)).alias("n"))
     histogram = {r["bin"]: r["n"] for r in
                  parts.groupBy("bin").agg(F.sum("n").alias("n")).collect()}
-    size = -(-window // grain)
-    used, sequence, places = dict.fromkeys(histogram, 0), 0, [(0, 0, 0, 0, 0)]
-    for lengths, n in packing_plan(histogram, size):
-        for slot, length in zip(count(), lengths):
-            places.append((length, used[length], used[length] + n, sequence, slot))
-            used[length] += n
+    used, sequence, places = dict.fromkeys(histogram, 0), 0, [(0, 0, 0, 0, 0, 1)]
+    for lengths, n in packing_plan(histogram, window):
+        slot = 0
+        for length, copies in Counter(lengths).items():
+            low, used[length] = used[length], used[length] + n * copies
+            places.append((length, low, used[length], sequence, slot, copies))
+            slot += copies
         sequence += n
-    plan = spark.createDataFrame(
-        places, "bin long, low long, high long, sequence long, slot long")
+    plan = spark.createDataFrame(places, "bin long, low long, high long, "
+                                         "sequence long, slot long, copies long")
     before = parts.withColumn("before", F.sum("n").over(
         Window.partitionBy("bin").orderBy("salt")) - F.col("n")).drop("n")
     # token ids stay behind until every piece has its place
@@ -216,8 +221,10 @@ def pack(pieces: DataFrame, window: int = 2048, grain: int = 16) -> DataFrame:
     # the plan's size depends on the window only, never on the documents
     placed = numbered.join(F.broadcast(plan), "bin").where(
         (F.col("number") >= F.col("low")) & (F.col("number") < F.col("high")))
-    placed = placed.withColumn("sequence_id",
-                               F.col("sequence") + F.col("number") - F.col("low"))
+    at = F.col("number") - F.col("low")
+    placed = placed.withColumns({
+        "sequence_id": F.col("sequence") + F.floor(at / F.col("copies")),
+        "slot": F.col("slot") + at % F.col("copies")})
     ahead = Window.partitionBy("sequence_id").orderBy("slot")
     found = placed.select("piece", "sequence_id", (
         F.sum("length").over(ahead) - F.col("length")).alias("offset"))

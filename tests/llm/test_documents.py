@@ -190,6 +190,26 @@ def test_plan_uses_up_the_histogram():
     assert used == counts
 
 
+def test_short_documents_fill_their_sequences(spark):
+    rng = random.Random(1)
+    # made-up lengths: 20,000 documents without text, then short ones
+    # and last some as long as a window that is no multiple of the planning step
+    for lengths, window, grain, full in (
+            ([1] * 20_000, 2048, 16, 0.95), (rng.choices(range(1, 90), k=3000), 2048, 16, 0.95),
+            (rng.choices(range(1, 101), k=500), 100, 6, 0.9)):
+        pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)],
+                                       "doc_id long, start long, length long")
+        packed = packing.pack(pieces, window, grain).collect()
+        assert sorted(r.doc_id for r in packed) == list(range(len(lengths)))
+        sequences = defaultdict(list)
+        for r in packed:
+            sequences[r.sequence_id].append((r.offset, r.length))
+        for places in sequences.values():
+            ends = [a + n for a, n in sorted(places)]
+            assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= window
+        assert sum(lengths) >= full * window * (len(sequences) - 1)
+
+
 def test_mix_meets_targets(docs, rows, nothing):
     found = mixing.document_copies(docs)
     got = found.collect()
@@ -228,6 +248,20 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict_language(docs, none).collect()} == {"und"}
 
 
+def test_many_languages_are_compared_in_blocks(spark):
+    # made-up languages: each writes one character of its own
+    made_up = [(i, chr(0x4E00 + i % 300) * 9, f"l{i % 300:03}") for i in range(600)]
+    docs = spark.createDataFrame(made_up, "doc_id long, text string, lang string")
+    counts = language.ngram_counts(docs.where("doc_id < 300"))
+    model = language.log_probabilities(counts)
+    assert [len(part.names) for part in model] == [256, 44]
+    got = language.predict_language(docs, model).collect()
+    assert {r.id: r.lang_pred for r in got} == {i: lang for i, _, lang in made_up}
+    whole = language.predict_language(docs, language.log_probabilities(counts, 300))
+    scores = {r.id: r.score for r in whole.collect()}
+    assert all(r.score == pytest.approx(scores[r.id]) for r in got)
+
+
 def test_class_model_beats_single_words(spark, docs, rows, nothing):
     rng = random.Random(5)
     made_up = [(i, " ".join(rng.choice(["red", "blue", "dry"]) + " "

@@ -165,16 +165,15 @@ def _grow(x: dict[str, np.ndarray], poor: np.ndarray) -> Rule:
     return rule
 
 
-def learn_rules(sample: pd.DataFrame, precision: float = 0.9,
-                max_rules: int = 32) -> list[Rule]:
+def learn_rules(sample: pd.DataFrame, precision: float = 0.9) -> list[Rule]:
     """Ordered rules that find ``poor`` documents from the counts of labelled
     ones.  A rule must be right for ``precision`` of the rows ``held_back``,
-    so that good documents are kept."""
+    so that good documents are kept; the first one that is not ends the list."""
     x = {name: (sample[a] / sample[b].clip(lower=1)).to_numpy(float)
          for name, (a, b) in RATIOS.items()}
     poor, held = (sample[c].to_numpy(bool) for c in ("poor", "held_back"))
     left, rules = np.ones(len(sample), bool), []
-    while len(rules) < max_rules:
+    while True:
         parts = [left & ~held, left & held]
         (xg, pg), (xp, pp) = (({k: v[m] for k, v in x.items()}, poor[m])
                               for m in parts)
@@ -205,11 +204,11 @@ def verdict(rules: list[Rule]) -> Column:
     return out.otherwise(True)
 
 
-def learned_toxic_words(known: DataFrame, least: int = 5, lift: float = 20,
-                        limit: int = 10_000) -> list[str]:
+def learned_toxic_words(known: DataFrame, least: int = 5,
+                        lift: float = 20) -> list[str]:
     """Words that at least ``least`` of the toxic documents in ``known`` (text,
-    toxic) hold, and ``lift`` times as large a share of them as of the others;
-    at most ``limit``, those in most toxic documents first."""
+    toxic) hold, and ``lift`` times as large a share of them as of the others.
+    ``known`` is a bounded sample, and so are its words."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
@@ -228,7 +227,7 @@ def learned_toxic_words(known: DataFrame, least: int = 5, lift: float = 20,
             .where((F.col("inside") >= least)
                    & (F.col("inside") * sizes.get(False, 0)
                       >= F.col("outside") * lift * sizes[True]))
-            .orderBy(F.desc("inside"), "word").limit(limit).collect()]
+            .select("word").collect()]
 
 
 def rules_from_labels(docs: DataFrame, labels: DataFrame,

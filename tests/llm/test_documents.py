@@ -196,7 +196,7 @@ def test_short_documents_fill_their_sequences(spark):
     # and last some as long as a window that is no multiple of the planning step
     for lengths, window, grain, full in (
             ([1] * 20_000, 2048, 16, 0.95), (rng.choices(range(1, 90), k=3000), 2048, 16, 0.95),
-            (rng.choices(range(1, 101), k=500), 100, 6, 0.9)):
+            (rng.choices(range(1, 101), k=500), 100, 3, 0.9)):
         pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)],
                                        "doc_id long, start long, length long")
         packed = packing.pack(pieces, window, grain).collect()
@@ -207,7 +207,9 @@ def test_short_documents_fill_their_sequences(spark):
         for places in sequences.values():
             ends = [a + n for a, n in sorted(places)]
             assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= window
-        assert sum(lengths) >= full * window * (len(sequences) - 1)
+        # pieces of over half a window need one each
+        needed = max(sum(lengths) / window, sum(2 * n > window for n in lengths))
+        assert needed >= full * (len(sequences) - 1)
 
 
 def test_mix_meets_targets(docs, rows, nothing):

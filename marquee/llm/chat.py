@@ -14,6 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.token_counts import vocabulary, with_token_counts
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 #: Control strings of common chat templates that a text must not contain bare.
@@ -22,9 +24,6 @@ CONTROL = [OPEN, CLOSE.strip(), "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INS
 
 _TAILS = "|".join(re.escape(c[1:]) for c in CONTROL)
 
-#: Tokens that the template adds to a turn.
-TURN_TOKENS = 4
-
 
 def escape(text: Column) -> Column:
     """Put a backslash after the first character of each control string, and
@@ -43,6 +42,12 @@ def _role(role: Column) -> Column:
                             F.lit("\n"), F.lit("\\n")))
 
 
+def written_turn(role: Column, text: Column) -> Column:
+    """A turn in the template; null roles and texts are empty."""
+    return F.concat(F.lit(OPEN), _role(F.coalesce(role, F.lit(""))), F.lit("\n"),
+                    escape(F.coalesce(text, F.lit(""))), F.lit(CLOSE))
+
+
 def _placed(turns: DataFrame, block: int) -> DataFrame:
     """``turns`` with the running token sums ``start`` and ``end``.  Blocks of
     turn numbers are summed first, so no task needs a whole conversation."""
@@ -71,21 +76,22 @@ def chat_windows(conversations: DataFrame, budget: int = 2048,
     length in characters) to train on, ``repeated`` the number of leading
     turns that earlier windows hold already, and ``start`` the conversation's
     tokens before the window.  Repeated are the turns that lie whole within
-    the last ``history`` tokens, whichever windows they were new in.  New turns take up to ``budget - history``
-    tokens and repeated ones up to ``history``; the system turn comes on top,
-    and a single longer turn stands alone with its history.  ``tokens`` counts
-    the tokens of ``text`` (a quarter of its characters by default).
+    the last ``history`` tokens, whichever windows they were new in.  New turns
+    take up to ``budget - history`` tokens; a single longer turn stands alone,
+    with as much history as the budget leaves.  The system turn comes on top.
+    ``tokens`` is the number of tokens of a turn in the template.  By default
+    these are its bytes, and no byte-level vocabulary makes more tokens of it.
 
     Turns are ordered by number, null first; rows of equal number by role and
     text, and repeated rows are repeated turns.  Null texts and roles are
     empty, and rows with a null ``conv_id`` form one conversation.
     """
     room = budget - history
-    size = F.ceil(F.length("text") / 4) if tokens is None else tokens
+    if tokens is None:
+        tokens = F.octet_length(written_turn(F.col("role"), F.col("text")))
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "tokens", (size + TURN_TOKENS).cast("long"))
+        F.coalesce("text", F.lit("")).alias("text"), tokens.cast("long").alias("tokens"))
     placed = _placed(turns, block)
     first, last = F.floor(F.col("start") / room), F.floor((F.col("end") - 1) / room)
     # turns within one stretch of the running sum share a window; one that
@@ -101,8 +107,10 @@ def chat_windows(conversations: DataFrame, budget: int = 2048,
     # stretches of ``history`` tokens (one at least) lead each turn to the few
     # windows that begin soon after it
     stretch = max(history, 1)
+    left = F.greatest(F.lit(0), budget - (F.col("end") - F.col("start")))
     begins = windows.where("start > 0").select(
         F.col("conv_id").alias("begins_in"), F.col("start").alias("next"),
+        F.least(F.lit(history), left).alias("reach"),
         F.floor(F.col("start") / stretch).alias("at"))
     earlier = (placed.where(~is_system & (F.col("tokens") <= history))
                .withColumn("near", F.explode(F.sequence(
@@ -110,7 +118,7 @@ def chat_windows(conversations: DataFrame, budget: int = 2048,
                    F.floor((F.col("start") + history) / stretch))))
                .join(begins, F.col("conv_id").eqNullSafe(F.col("begins_in"))
                      & (F.col("near") == F.col("at")) & (F.col("end") <= F.col("next"))
-                     & (F.col("start") >= F.col("next") - history))
+                     & (F.col("start") >= F.col("next") - F.col("reach")))
                .groupBy(F.col("conv_id").alias("earlier_of"), "next")
                .agg(F.sort_array(F.collect_list(F.struct("start", "role", "text")))
                      .alias("tail")))
@@ -122,15 +130,15 @@ def chat_windows(conversations: DataFrame, budget: int = 2048,
     none = F.array().cast("array<struct<start: bigint, role: string, text: string>>")
     repeated = F.concat(F.coalesce("system", none), F.coalesce("tail", none))
 
-    def written_turn(turn: Column, new: bool) -> Column:
+    def marked_turn(turn: Column, new: bool) -> Column:
         head = F.concat(F.lit(OPEN), _role(turn["role"]), F.lit("\n"))
         return F.struct(head.alias("head"), escape(turn["text"]).alias("body"),
                         (F.lit(new) & (turn["role"] == "assistant")).alias("learn"))
 
     parts = known.select(
         "conv_id", "start", F.size(repeated).alias("repeated"),
-        F.concat(F.transform(repeated, lambda t: written_turn(t, False)),
-                 F.transform("turns", lambda t: written_turn(t, True))).alias("parts"))
+        F.concat(F.transform(repeated, lambda t: marked_turn(t, False)),
+                 F.transform("turns", lambda t: marked_turn(t, True))).alias("parts"))
 
     def add(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["head"])
@@ -150,6 +158,15 @@ def chat_windows(conversations: DataFrame, budget: int = 2048,
                         "repeated")
 
 
+def budgeted_windows(conversations: DataFrame, rank_file: str,
+                     budget: int = 2048, history: int = 512) -> DataFrame:
+    """:func:`chat_windows` with turns measured in tokens of a vocabulary."""
+    turns = conversations.select("conv_id", "turn", "role", "text")
+    counted = with_token_counts(turns, written_turn(F.col("role"), F.col("text")),
+                                vocabulary(turns.sparkSession, rank_file))
+    return chat_windows(counted, budget, history, tokens=F.col("tokens"))
+
+
 def read_back(windows: DataFrame) -> DataFrame:
     """Per conversation, what its windows say: the number of turns, digests of
     all turns and of all text under the loss mask, each once and in order, and

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from marquee.llm import chat, embeddings, url_examples, urls
+from marquee.llm import chat, embeddings, packing, token_counts, url_examples, urls
 
 
 def test_conversations_read_back_whole(spark):
@@ -41,10 +42,11 @@ def test_history_reaches_over_several_windows(spark):
     rng = random.Random(6)
     sizes = {c: [rng.randrange(5, 35) for _ in range(160)] for c in (1, None)}
     data = spark.createDataFrame(
-        [(c, t, "user", f"{t} ".ljust(4 * (n - chat.TURN_TOKENS), "x"))
+        [(c, t, "user", f"{t} ".ljust(4 * n, "x"))
          for c in sizes for t, n in enumerate(sizes[c])],
         "conv_id long, turn long, role string, text string")
-    windows = chat.chat_windows(data, budget=90, history=30, block=7).collect()
+    windows = chat.chat_windows(data, budget=90, history=30, block=7,
+                                tokens=F.length("text") / 4).collect()
     crossed = 0
     for row in windows:
         ends = np.cumsum(sizes[row.conv_id])
@@ -57,6 +59,41 @@ def test_history_reaches_over_several_windows(spark):
     assert crossed > 10
 
 
+def test_windows_keep_their_token_budget(spark, small_dir):
+    tokens = packing.Tokens(packing.byte_vocabulary())
+
+    def size(text: str) -> int:
+        return len(tokens.encoding.encode_ordinary(text))
+
+    # made-up turns: common and unknown words, digits, signs and other scripts
+    rng = random.Random(9)
+    bits = ["the", "house", "zqxv", "Straße", "12345", "...", "\n\n", "  ", "日本語", "don't",
+            "aaaaa", "vorbistulate", "é", "\u3000", "[INST]", "x" * 200, "🙂", "\t"]
+    rows = [(c, t, "system" if not t else rng.choice(["user", "assistant"]),
+             rng.choice([" ", ""]).join(rng.choices(bits, k=rng.randrange(60))))
+            for c in range(8) for t in range(40)] + [(9, 0, None, None), (None, None, "user", "")]
+    data = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    counted = token_counts.with_token_counts(
+        data, F.col("text"), token_counts.vocabulary(spark, packing.byte_vocabulary())).collect()
+    assert len(counted) == len(rows)
+    exact = 0
+    for row in counted:
+        want = size(row.text or "")
+        assert row.tokens >= want
+        if all(len(word.encode()) <= 24 for word in re.findall(r"\w+", row.text or "")):
+            assert row.tokens == want
+            exact += 1
+    assert exact > 20
+
+    stored = spark.read.parquet(f"{small_dir}/conversations.parquet")
+    for turns, budget in ((data, 700), (stored, 2048)):
+        windows = chat.budgeted_windows(turns, packing.byte_vocabulary(), budget, budget // 4)
+        for row in windows.collect():
+            said = [chat.OPEN + x for x in row.text.split(chat.OPEN)[1:]]
+            top = bool(row.repeated) and said[0].startswith(chat.OPEN + "system\n")
+            assert len(said) == top + 1 or size("".join(said[top:])) <= budget
+
+
 def test_urls(spark):
     want = {
         "https://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),

@@ -43,14 +43,13 @@ def merged_sizes(words: DataFrame, ranks: DataFrame, rounds: int = 8) -> DataFra
     for _ in range(rounds):
         ranked = parts.withColumn("pair", F.concat(
             "part", F.lead("part").over(place))).join(pairs, "pair", "left")
-        merging = ranked.withColumn("merges", F.coalesce(
-            (F.col("rank") < F.coalesce(F.lag("rank").over(place), last))
-            & (F.col("rank") <= F.coalesce(F.lead("rank").over(place), last)),
-            F.lit(False)))
-        parts = (merging.withColumn("gone", F.lag("merges", 1, False).over(place))
-                 .where("not gone")
-                 .select("word", "at", F.when(F.col("merges"), F.col("pair"))
-                                        .otherwise(F.col("part")).alias("part")))
+        near = ranked.select("word", "at", "part", "pair", *[
+            F.coalesce(F.lag("rank", k).over(place), last).alias(name)
+            for name, k in (("before", 2), ("left", 1), ("own", 0), ("right", -1))])
+        taken = (F.col("left") < F.col("before")) & (F.col("left") <= F.col("own"))
+        merges = (F.col("own") < F.col("left")) & (F.col("own") <= F.col("right"))
+        parts = near.where(~taken).select(
+            "word", "at", F.when(merges, F.col("pair")).otherwise(F.col("part")).alias("part"))
     return parts.groupBy("word").agg(F.count(F.lit(1)).alias("size"))
 
 
@@ -62,23 +61,16 @@ def with_token_counts(df: DataFrame, text: Column, ranks: DataFrame,
     The count is exact for all but rare long words and never too low.  Words
     of more than ``longest`` bytes count as their bytes.
     """
-    rows = written(df.withColumn("__text", text)
-                     .withColumn("__row", F.monotonically_increasing_id()), "texts")
-    words = rows.select("__row", F.explode(F.regexp_extract_all(
-        "__text", F.lit(f"(?U){SPLIT}"), F.lit(0))
-        .cast("array<binary>")).alias("word"))
-    single = F.broadcast(ranks.select(F.col("token").alias("word"),
-                                      F.lit(1).alias("single")))
-    found = written(words.groupBy("__row", "word").agg(F.count(F.lit(1)).alias("n"))
-                         .join(single, "word", "left"), "words")
-    short = F.col("single").isNull() & (F.octet_length("word") <= longest)
-    rare = found.where(short).drop("single")
-    sizes = merged_sizes(rare.select("word").distinct(), ranks)
-    counted = salted_join(rare, sizes, "word", hot=hot_keys(rare, "word")).select(
-        "__row", (F.col("n") * F.col("size")).alias("tokens"))
-    others = found.where(~short).select("__row", (F.col("n") * F.coalesce(
-        "single", F.octet_length("word"))).alias("tokens"))
-    totals = counted.unionByName(others).groupBy("__row").agg(
-        F.sum("tokens").alias("__tokens"))
-    return rows.join(totals, "__row", "left").withColumn(
-        "tokens", F.coalesce("__tokens", F.lit(0))).drop("__row", "__text", "__tokens")
+    pattern = F.lit(f"(?U){SPLIT}")
+    rows = written(df.withColumn("__row", F.monotonically_increasing_id()), "texts")
+    words = rows.select("__row", F.explode(F.regexp_extract_all(text, pattern, F.lit(0))
+                                           .cast("array<binary>")).alias("word"))
+    single = F.broadcast(ranks.select(F.col("token").alias("word")))
+    others = written(words.join(single, "word", "left_anti"), "words")
+    sizes = merged_sizes(others.where(F.octet_length("word") <= longest)
+                               .select("word").distinct(), ranks)
+    more = salted_join(others, sizes, "word", "left", hot_keys(others, "word")).groupBy(
+        "__row").agg(F.sum(F.coalesce("size", F.octet_length("word")) - 1).alias("__more"))
+    return rows.join(more, "__row", "left").withColumn("tokens", F.coalesce(
+        F.regexp_count(text, pattern) + F.coalesce("__more", F.lit(0)), F.lit(0))).drop(
+        "__row", "__more")

@@ -67,8 +67,8 @@ def with_token_counts(df: DataFrame, text: Column, ranks: DataFrame,
                                            .cast("array<binary>")).alias("word"))
     single = F.broadcast(ranks.select(F.col("token").alias("word")))
     others = written(words.join(single, "word", "left_anti"), "words")
-    sizes = merged_sizes(others.where(F.octet_length("word") <= longest)
-                               .select("word").distinct(), ranks)
+    sizes = written(merged_sizes(others.where(F.octet_length("word") <= longest)
+                                       .select("word").distinct(), ranks), "word-sizes")
     more = salted_join(others, sizes, "word", "left", hot_keys(others, "word")).groupBy(
         "__row").agg(F.sum(F.coalesce("size", F.octet_length("word")) - 1).alias("__more"))
     return rows.join(more, "__row", "left").withColumn("tokens", F.coalesce(

@@ -3,12 +3,15 @@ nulls, empty texts, ties and repeated rows."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from marquee.llm import language, mixing, packing, perplexity, quality, repeats, simhash
 
@@ -71,10 +74,21 @@ def test_repeated_passages(docs, rows, nothing):
     assert kept.where("n_words = 'x'").count() > 0
 
 
+def _plain_simhash(text: str | None) -> int:
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub(
+        "[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = ([" ".join(words[i:i + 3]) for i in range(len(words) - 2)]
+                or [" ".join(words)] * bool(words))
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum(1 << bit for bit in range(64)
+               if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 def test_simhash_components(docs, rows, nothing):
     got = simhash.simhash_groups(docs).collect()
     assert len(got) == len(rows)
-    prints = [simhash.simhash((r[1] or "").encode()) for r in rows]
+    prints = [_plain_simhash(r[1]) for r in rows]
+    assert prints == [simhash.simhash((r[1] or "").encode()) for r in rows]
     label = list(range(len(rows)))
     for _ in rows:
         label = [min(label[j] for j in range(len(rows))
@@ -130,6 +144,14 @@ def test_statistics_and_rules(spark, docs, nothing):
     s = {r.doc_id: r.statistics for r in odd.collect()}
     assert (s[1].n_words, s[1].word_chars, s[1].n_symbols, s[1].n_dup_lines) == (6, 7, 1, 1)
     assert set(s[2]) == {0}
+    rng = random.Random(11)
+    texts = {i: " ".join(rng.choices("ab", k=rng.randrange(60))) for i in range(60)}
+    for row in quality.with_statistics(spark.createDataFrame(
+            list(texts.items()), "doc_id long, text string")).collect():
+        words = texts[row.doc_id].split()
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        again = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)}
+        assert row.statistics.n_repeat_words == len(again)
     assert quality.good_documents(nothing, labels.limit(0)).count() == 0
 
 
@@ -223,6 +245,11 @@ def test_mix_meets_targets(docs, rows, nothing):
         sums[r.source_size, r.target] += r.copies * r.size
     total = sum(r.size for r in got)
     assert sum(t for _, t in sums) == pytest.approx(1.5 * total)
+    largest = defaultdict(int)
+    for r in got:
+        largest[r.source_size, r.target] = max(largest[r.source_size, r.target], r.size)
+    assert all(abs(words - target) <= largest[size, target]
+               for (size, target), words in sums.items())
     assert mixing.mixed_documents(docs).columns == docs.columns
     assert mixing.mixed_documents(nothing).count() == 0
 
@@ -275,6 +302,11 @@ def test_class_model_beats_single_words(spark, docs, rows, nothing):
     held = perplexity.score_texts(texts.where("doc_id >= 60"), model, counts).collect()
     assert all(r.score > r.base_score + 5 for r in held)
     assert all(r.n_known == r.n_tokens == 61 for r in held)
+    seen = Counter(word for i, text in made_up[:60] for word in [*text.split(), None])
+    for r in held:
+        assert r.base_score == pytest.approx(sum(
+            math.log10((seen[word] + 1) / (60 * 61 + len(seen) + 1))
+            for word in [*made_up[r.id][1].split(), None]))
     assert len(perplexity.score_texts(docs, model, counts).collect()) == len(rows)
     empty, none = perplexity.fit_class_model(nothing)
     assert perplexity.score_texts(docs, empty, none).count() == len(rows)

@@ -78,6 +78,21 @@ def test_rating_model_beats_the_mean_on_held_out_titles(spark, small_dir):
     assert 1.0 <= stats[1] <= stats[2] <= 10.0
 
 
+def test_rating_model_learns_a_clear_pattern(spark):
+    from marquee.plans import model
+    # made-up titles: dramas rate 8 and comedies 4, a little more with each credit
+    rated = spark.createDataFrame(
+        [(f"tt{i}", "movie", 0.0, ["Drama" if i % 2 else "Comedy"], 1990.0 + i % 30,
+          None if i % 7 == 0 else 90.0, float(i % 5), 1.0, 4.0 + 4 * (i % 2) + i % 5 / 10)
+         for i in range(600)],
+        "id string, meta_type string, adult double, genre_list array<string>, "
+        "startYear double, runtimeMinutes double, nb_credits double, nb_akas double, "
+        "averageRating double")
+    rmse, baseline = model.held_out_rmse(rated)
+    assert baseline > 1.5
+    assert rmse < 0.2 * baseline
+
+
 def test_aka_links(spark):
     # made-up titles and alternative titles
     titles = spark.createDataFrame(

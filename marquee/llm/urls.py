@@ -5,9 +5,10 @@ expressions and Spark ML."""
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.url_examples import example_urls
+from marquee.session import ensure_checkpoint_dir
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -72,7 +74,11 @@ def fit_url_model(labelled: DataFrame, n: int = 4, buckets: int = 1 << 16,
               LogisticRegression(labelCol="blocked", regParam=1e-3, maxIter=50,
                                  probabilityCol="odds", rawPredictionCol="margin",
                                  predictionCol="guess")]
-    return Pipeline(stages=stages).fit(_characters(sample))
+    # A fitted regression refers to its session, which cannot be sent to tasks once
+    # anything was observed in it.  A model read back from storage does not.
+    path = f"{ensure_checkpoint_dir(labelled.sparkSession).rstrip('/')}/urls-{uuid.uuid4().hex}"
+    Pipeline(stages=stages).fit(_characters(sample)).save(path)
+    return PipelineModel.load(path)
 
 
 def judged_urls(pages: DataFrame, labelled: DataFrame | None = None,

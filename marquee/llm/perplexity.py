@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -186,37 +187,39 @@ def exchange_clusters(pairs: np.ndarray, classes: int) -> np.ndarray:
     return label
 
 
-def word_contexts(texts: DataFrame, words: np.ndarray, label: np.ndarray,
-                  classes: int) -> DataFrame:
-    """(word, context, n) for all words but ``words``: how often a class comes
-    next (context below ``classes``) or before (``classes`` more)."""
-    def counted(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        word, context = (np.concatenate(c) for c in zip(*found))
-        _, at, n = np.unique(word * _SPREAD + context.astype(np.uint64),
-                             return_index=True, return_counts=True)
+def word_contexts(texts: DataFrame, words: np.ndarray, label: np.ndarray) -> DataFrame:
+    """(word, around) for all words but ``words``: two bytes for each time a word
+    occurs, the class that comes next and the class before.  A word has a row for
+    each block of text it occurs in, so far fewer rows are shuffled than words read."""
+    def gathered(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        word, around = (np.concatenate(c) for c in zip(*found))
+        order = np.argsort(word)
+        word = word[order]
+        first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
+        ends = np.append(first, len(word)).astype(np.int32) * 2
         return pa.RecordBatch.from_arrays(
-            [pa.array(word[at].view(np.int64)), pa.array(context[at].astype(np.int32)),
-             pa.array(n)], names=["word", "context", "n"])
+            [pa.array(word[first].view(np.int64)), pa.Array.from_buffers(
+                pa.binary(), len(first),
+                [None, pa.py_buffer(ends), pa.py_buffer(around[order])])],
+            names=["word", "around"])
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = label.astype(np.uint8)
         found, size = [], 0
         for text, in rows(batches):
             tokens = _ids(text)
             items = _items(words, tokens)
-            kind, other = label[items], items >= len(words)
-            found += [(tokens[other], np.roll(kind, -1)[other]),
-                      (tokens[other], np.roll(kind, 1)[other] + classes)]
+            kind, other = kinds[items], items >= len(words)
+            around = np.stack([np.roll(kind, -1), np.roll(kind, 1)], axis=1)
+            found.append((tokens[other], around[other]))
             size += len(tokens)
-            if size > 1 << 20:
-                yield counted(found)
+            if size > 1 << 21:
+                yield gathered(found)
                 found, size = [], 0
         if found:
-            yield counted(found)
+            yield gathered(found)
 
-    # dealt by word alone, so that a word's contexts are summed and gathered
-    # without a second shuffle
-    return (texts.select("words").mapInArrow(contexts, "word long, context int, n long")
-                 .repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n")))
+    return texts.select("words").mapInArrow(contexts, "word long, around binary")
 
 
 def _best_classes(table: np.ndarray, old: np.ndarray, context: np.ndarray,
@@ -224,9 +227,10 @@ def _best_classes(table: np.ndarray, old: np.ndarray, context: np.ndarray,
     """For each word the class that raises the likelihood most, all others
     staying where they are.  A word's contexts begin at ``first``."""
     cells = np.concatenate([table.T, table])
-    pairs, which = np.unique(np.stack([context, n]), axis=1, return_inverse=True)
-    at = cells[pairs[0]]
-    gain = np.add.reduceat((_h(at + pairs[1][:, None]) - _h(at))[which.ravel()], first)
+    most = n.max() + 1
+    pairs, which = np.unique(context * most + n, return_inverse=True)
+    at = cells[pairs // most]
+    gain = np.add.reduceat((_h(at + (pairs % most)[:, None]) - _h(at))[which], first)
     here = cells[context, np.repeat(old, np.diff([*first, len(n)]))]
     stay = np.add.reduceat(_h(here) - _h(here - n), first)
     times = np.add.reduceat(n, first) / 2  # each token has a next and a last
@@ -240,20 +244,30 @@ def _best_classes(table: np.ndarray, old: np.ndarray, context: np.ndarray,
 def other_words(contexts: DataFrame, table: np.ndarray,
                 shapes: np.ndarray) -> DataFrame:
     """(word, n, class) of the words in ``contexts``."""
+    width = 2 * len(table)
+
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                word, context, n = batch.slice(start, 500).columns
-                first = np.cumsum([0, *n.value_lengths().to_numpy()[:-1]])
-                n, context = n.flatten().to_numpy(), context.flatten().to_numpy()
+                word, around = batch.slice(start, 500).columns
+                parts = around.flatten()
+                ends = np.cumsum([0, *pc.binary_length(parts).to_numpy()])
+                times = np.diff(ends[np.cumsum([0, *around.value_lengths().to_numpy()])]) // 2
+                pairs = np.frombuffer(b"".join(parts.to_pylist()), np.uint8).reshape(-1, 2)
+                row = np.repeat(np.arange(len(word)) * width, times)
+                found = np.bincount(np.concatenate(
+                    [row + pairs[:, 0], row + pairs[:, 1] + len(table)]))
+                cells = np.flatnonzero(found)
+                first = np.searchsorted(cells, np.arange(len(word)) * width)
                 old = shapes[word.to_numpy().view(np.uint64) >> _SHAPE_SHIFT]
-                kind = _best_classes(table, old, context.astype(np.int64), n, first)
+                kind = _best_classes(table, old, cells % width, found[cells], first)
                 yield pa.RecordBatch.from_arrays(
-                    [word, pa.array(np.add.reduceat(n, first) // 2),
-                     pa.array(kind.astype(np.int32))], names=["word", "n", "class"])
+                    [word, pa.array(times), pa.array(kind.astype(np.int32))],
+                    names=["word", "n", "class"])
 
-    return contexts.groupBy("word").agg(
-        F.collect_list("context").alias("context"), F.collect_list("n").alias("n")
+    # dealt by word first, so that rows are gathered once, after the shuffle
+    return contexts.repartition("word").groupBy("word").agg(
+        F.collect_list("around").alias("around")
     ).mapInArrow(chosen, "word long, n long, class int")
 
 
@@ -291,7 +305,7 @@ def fit_classes(texts: DataFrame, clustered: int = 1000, classes: int = 64,
     member = np.eye(classes)[label]
     own, shapes = label[:len(words)], label[len(words):]
     others = written(other_words(
-        word_contexts(texts, words, label, classes),
+        word_contexts(texts, words, label),
         member.T @ pairs @ member, shapes), "words")
     total = np.bincount(own, n, classes)
     types = np.bincount(own, minlength=classes)

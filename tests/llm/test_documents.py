@@ -329,3 +329,12 @@ def test_rare_words_have_classes_of_their_own(spark):
     assert nouns and verbs and not nouns & verbs
     held = perplexity.score_texts(texts.where("doc_id >= 160"), model, others).collect()
     assert all(r.score > r.base_score + 0.45 * r.n_tokens for r in held)
+
+
+def test_contexts_take_one_row_a_word_and_block(spark):
+    texts = perplexity.word_ids(spark.createDataFrame(
+        [(1, "red cat red dog red fox"), (2, "red dog")], "doc_id long, text string"))
+    found = perplexity.word_contexts(
+        texts.coalesce(1), np.empty(0, np.uint64), np.arange(perplexity.SHAPES)).collect()
+    assert len(found) == len({"red", "cat", "dog", "fox", perplexity.END})
+    assert sum(len(r.around) for r in found) == 2 * 10

@@ -12,7 +12,7 @@ person or team with very many titles costs no more than their number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import specs
@@ -23,17 +23,28 @@ _PEOPLE = "array<string>"
 
 
 def _casts(credits: DataFrame, least_people: int, least_titles: int) -> DataFrame:
-    """(movie_id, others) with everyone on a title who has enough titles, where
-    enough of them are left to form a team."""
+    """(movie_id, others) with everyone on a title who can be in a team there.
+
+    Two members of a team share all its titles, so only people with enough frequent
+    partners on a title are kept.  Pairs are counted by their hash: two pairs with
+    the same one may keep somebody who is in no team, but drop nobody who is.
+    """
     on = credits.where(F.col("person_id").isNotNull()).select("movie_id", "person_id").distinct()
-    busy = on.groupBy("person_id").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") >= least_titles)
-    # whole casts come first, so that no task gathers the titles of one person
-    casts = on.groupBy("movie_id").agg(F.collect_list("person_id").alias("all"))
-    left = casts.where(F.size("all") >= least_people).select(
-        "movie_id", F.explode("all").alias("person_id")).join(busy, "person_id", "left_semi")
-    return left.groupBy("movie_id").agg(F.array_sort(F.collect_list("person_id")).alias(
-        "others")).where(F.size("others") >= least_people)
+
+    def gathered(people: DataFrame) -> DataFrame:
+        return people.groupBy("movie_id").agg(F.array_sort(F.collect_list("person_id")).alias(
+            "others")).where(F.size("others") >= least_people)
+
+    casts = gathered(on)
+    if least_people < 2:
+        return casts
+    pairs = casts.select("movie_id", "others", F.explode("others").alias("a")).select(
+        "movie_id", "a", F.explode(F.filter("others", lambda p: p > F.col("a"))).alias("b"))
+    frequent = pairs.withColumn("pair", F.xxhash64("a", "b")).withColumn(
+        "n", F.count(F.lit(1)).over(Window.partitionBy("pair"))).where(F.col("n") >= least_titles)
+    partners = frequent.select("movie_id", F.explode(F.array("a", "b")).alias("person_id")).groupBy(
+        "movie_id", "person_id").agg(F.count(F.lit(1)).alias("n"))
+    return gathered(partners.where(F.col("n") >= least_people - 1))
 
 
 def _extended(teams: DataFrame, least_people: int, least_titles: int) -> DataFrame:

@@ -90,6 +90,15 @@ def test_teams_on_made_up_casts(spark):
     assert teams.teams_of(data.limit(0)).count() == 0
 
 
+def test_casts_keep_only_people_who_can_be_in_a_team(spark):
+    # made-up credits: a, b and c meet twice; d and e meet twice, but nobody else does
+    casts = {"t1": "abcx", "t2": "abcdey", "t3": "dez", "t4": "xyz", "t5": "dvw"}
+    data = spark.createDataFrame([(t, p) for t, c in casts.items() for p in c],
+                                 "movie_id string, person_id string")
+    kept = {r.movie_id: r.others for r in teams._casts(data, 3, 2).collect()}
+    assert kept == {"t1": ["a", "b", "c"], "t2": ["a", "b", "c"]}
+
+
 def test_teams_of_the_catalogue(spark, small_dir):
     casts = {}
     for r in loads.current_table(spark, small_dir, specs.PRINCIPALS).collect():

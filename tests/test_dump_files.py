@@ -7,12 +7,20 @@ import os
 
 from marquee import specs
 from marquee.operators.current import latest_per_key
-from marquee.plans import curate, refresh
+from marquee.plans import curate, loads, refresh
 from marquee.sources.raw import read_raw
 from marquee.warehouse import Warehouse
 from tests.conftest import data_root
 
 
+def test_rows_of_dump_files_are_moved_once(spark, tmp_path):
+    (tmp_path / "title.ratings.tsv").write_text("tconst\taverageRating\tnumVotes\nt1\t5.5\t7\n")
+    rows = loads.current_table(spark, str(tmp_path), specs.RATINGS, files=True)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "RoundRobin" not in plan
+    assert [tuple(r)[:3] for r in rows.collect()] == [("t1", 5.5, 7)]
+
+
 def test_refresh_from_dump_files(spark, tmp_path):
     source = os.path.join(data_root(), "sf0.001")
     for k, spec in enumerate(specs.ALL_SPECS):

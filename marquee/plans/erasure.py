@@ -87,7 +87,9 @@ def erase(warehouse: Warehouse, person_ids: Sequence[str]) -> DataFrame:
     completes it, and so does the next load.
     """
     spark = warehouse.spark
-    ids = spark.createDataFrame([(i,) for i in set(person_ids)], "person_id string")
+    # sent to every task: a person with very many credits would fill the task that joins them
+    ids = F.broadcast(spark.createDataFrame([(i,) for i in set(person_ids)],
+                                            "person_id string"))
     report = written(_appearances(warehouse, ids), "erased")
     known = warehouse.table(ERASED).select("person_id") if warehouse.exists(ERASED) else None
     warehouse.write(ids if known is None else written(known.union(ids).distinct(), "ids"),

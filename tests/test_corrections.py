@@ -46,7 +46,7 @@ def test_where_erased_people_were_found(spark, request, folder):
     assert_same(corrections.erase_people(spark, source), source, S.ERASED_PEOPLE_SQL)
 
 
-def test_erased_people_are_in_no_file_and_stay_away(spark, tmp_path):
+def test_erased_people_are_in_no_file_and_stay_away(spark, tmp_path, monkeypatch):
     # made-up people; "b" also stands inside longer ids
     moment = dt.datetime(2026, 6, 1)
     people = [("a", "A"), ("b", "B"), ("bb", "C"), ("c", "D")]
@@ -61,6 +61,15 @@ def test_erased_people_are_in_no_file_and_stay_away(spark, tmp_path):
     wh = Warehouse.fresh(spark, "erasure")
     tables = (specs.PERSONS, specs.PRINCIPALS, specs.CREW)
 
+    without, plans = erasure.without_people, []
+
+    def watched(*args):
+        rows = without(*args)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(erasure, "without_people", watched)
+
     def load():
         for spec in tables:
             loads.load_table(spark, str(tmp_path), spec, wh)
@@ -74,6 +83,9 @@ def test_erased_people_are_in_no_file_and_stay_away(spark, tmp_path):
     # rows shorter than their table have "x" in the other columns
     found = spark_rows(erasure.erase(wh, ["b", "b", "nobody"]))
     assert sorted(found) == [("b", 1, 1, 1, 2), ("nobody", 0, 0, 0, 0)]
+    # no task gathers the rows of one person
+    assert len(plans) == 3 and all("BroadcastHashJoin" in p for p in plans)
+    assert not any("SortMergeJoin" in p for p in plans[:2])
     want = (["a", "bb", "c"], [("t1", "bb"), ("t2", ""), ("t2", "c")],
             {"t1": (["a", None, "", "bb"], []), "t2": (None, []), "t3": (["a"], None),
              "t4": (["c", "c"], [])})

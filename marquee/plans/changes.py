@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marquee import specs
 from marquee.functions.decode import unmark
-from marquee.operators.current import distinct_versions
 from marquee.operators.steps import written
 from marquee.plans.history import AS_OF_DEFAULT
 from marquee.sources.raw import read_raw
@@ -36,15 +35,18 @@ def _versions(known: DataFrame | None, delivery: DataFrame,
               spec: specs.TableSpec) -> DataFrame:
     """The latest known version of each record and the later ones delivered,
     each with the version ``before`` it and whether it is the ``latest``."""
-    rows = distinct_versions(delivery, spec.raw_key).withColumn("known", F.lit(False))
+    rows = delivery.withColumn("known", F.lit(False))
     if known is not None:
         rows = known.withColumn("known", F.lit(True)).unionByName(rows)
-    record = Window.partitionBy(*spec.raw_key)
-    seen = F.max(F.when(F.col("known"), F.col(specs.SNAPSHOT))).over(record)
-    later = rows.withColumn("seen", seen).where(
-        F.col("known") | F.col("seen").isNull() | (F.col(specs.SNAPSHOT) > F.col("seen")))
-    order = record.orderBy(specs.SNAPSHOT)
-    return later.drop("known", "seen").withColumns({
+    # copies are told by their order, so rows are moved and sorted once for all steps
+    order = Window.partitionBy(*spec.raw_key).orderBy(specs.SNAPSHOT)
+    record = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    moment = F.col(specs.SNAPSHOT)
+    later = rows.withColumns({
+        "seen": F.max(F.when(F.col("known"), moment)).over(record),
+        "copy": F.lag(moment).over(order).eqNullSafe(moment)}).where(
+        F.col("known") | (~F.col("copy") & (F.col("seen").isNull() | (moment > F.col("seen")))))
+    return later.drop("known", "seen", "copy").withColumns({
         "before": F.lag(F.struct(*spec.raw_columns)).over(order),
         "latest": F.lead(specs.SNAPSHOT).over(order).isNull()})
 

@@ -39,3 +39,13 @@ def test_deliveries_append_once(spark):
     wh.write(raw.where("day(snapshot_ts) = 2"), "latest_title_ratings")
     changes.append_changes(wh, raw, specs.RATINGS)
     assert logged() == want
+
+
+def test_versions_are_moved_once(spark):
+    raw = spark.createDataFrame(
+        [("t1", "5.0", "10", _day(1))] * 2 + [("t1", "5.0", "12", _day(2))],
+        "tconst string, averageRating string, numVotes string, snapshot_ts timestamp")
+    versions = changes._versions(None, raw, specs.RATINGS)
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.numVotes, r.latest) for r in versions.collect()) == [
+        ("10", False), ("12", True)]

@@ -17,6 +17,8 @@ from marquee.sources.raw import read_raw
 from marquee.warehouse import Warehouse
 
 FAULTY_DAY = dt.date(2026, 6, 15)
+#: Up to so many records of a delivery, hashes of their keys are sent to every task.
+FEW_RECORDS = 4_000_000
 ERASED_PEOPLE = ("nm39990001", "nm40000020", "nm40000033", "nm00000000")
 
 
@@ -38,11 +40,15 @@ def _keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def restored_records(raw: DataFrame, stored: DataFrame, spec: specs.TableSpec,
                      day: dt.date) -> DataFrame:
     """The latest other version of each stored record that came on ``day``, typed.
-    Only versions of these records are shuffled."""
+    Only versions of these records are shuffled, unless the day brought very many."""
     key = loads.record_key(spec)
-    faulty = _keys(stored.where(delivered_on(day)), key)
+    faulty = written(_keys(stored.where(delivered_on(day)), key), "faulty")
     versions = raw.where(~delivered_on(day)).withColumns(
         dict(zip(key, [F.col(c) for c in spec.raw_key])))
+    if faulty.count() <= FEW_RECORDS:
+        # equal hashes of other records go in the exact join below
+        hashes = F.broadcast(faulty.select(F.xxhash64(*faulty.columns).alias("__hash")))
+        versions = versions.join(hashes, F.xxhash64(*key) == hashes["__hash"], "left_semi")
     return loads.current(versions.join(faulty, _same(versions, faulty, key), "left_semi"),
                          spec, position_text=True)
 

@@ -40,6 +40,25 @@ def test_withdrawal_equals_a_refresh_without_the_delivery(spark, odd_dir, tmp_pa
     assert [r[1:] for r in none] == [(0, 0, 0, 0)] * 7
 
 
+def test_only_versions_of_withdrawn_records_are_moved(spark):
+    # made-up ratings; only t1 came on the faulty day
+    day = corrections.FAULTY_DAY
+    faulty, earlier = dt.datetime(day.year, day.month, day.day, 6), dt.datetime(2026, 1, 1)
+    raw = spark.createDataFrame(
+        [("t1", "5.0", "10", earlier), ("t1", "6.0", "12", faulty), ("t2", "7.0", "1", earlier)],
+        "tconst string, averageRating string, numVotes string, snapshot_ts timestamp")
+    stored = loads.current(raw, specs.RATINGS)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        back = corrections.restored_records(raw, stored, specs.RATINGS, day)
+        assert "BroadcastHashJoin" in back._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r)[:3] for r in back.collect()] == [("t1", 5.0, 10)]
+    finally:
+        spark.conf.set(key, before)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_where_erased_people_were_found(spark, request, folder):
     source = request.getfixturevalue(folder)

@@ -21,6 +21,23 @@ def test_rows_of_dump_files_are_moved_once(spark, tmp_path):
     assert [tuple(r)[:3] for r in rows.collect()] == [("t1", 5.5, 7)]
 
 
+def test_dump_lines_are_moved_without_copies_of_their_keys(spark, tmp_path):
+    # made-up credits: repeated, short, without a position, and with an empty key
+    lines = ["t1\t1\tp1\tself\t\\N\t\\N", "t1\t1\tp1\tself\t\\N\t\\N", "t1\t2", "t2", "\t1\tp3"]
+    (tmp_path / "title.principals.tsv").write_text(
+        "\n".join(["\t".join(specs.PRINCIPALS.header), *lines, "", ""]))
+    rows = loads.current_table(spark, str(tmp_path), specs.PRINCIPALS, files=True)
+    plan = rows._jdf.queryExecution().executedPlan()
+    while "Exchange" != plan.nodeName():
+        plan = plan.children().head() if plan.nodeName() != "AdaptiveSparkPlan" else (
+            plan.inputPlan())
+    moved = plan.output()
+    assert [moved.apply(i).name() for i in range(moved.size())] == ["line", specs.SNAPSHOT]
+    assert sorted((tuple(r)[:4] for r in rows.collect()), key=str) == [
+        ("", 1, "p3", None), ("t1", 1, "p1", "self"), ("t1", 2, None, None),
+        ("t2", None, None, None)]
+
+
 def test_refresh_from_dump_files(spark, tmp_path):
     source = os.path.join(data_root(), "sf0.001")
     for k, spec in enumerate(specs.ALL_SPECS):

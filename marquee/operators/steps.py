Store versions once when logging what deliveries changed

Symptom: catalogue_change_log read 61.3 million rows to log the changes of 0.10 GB of tables that hold 6.5 million.
Evidence: Each run wrote the versions it compared, then scanned them up to three times: for the time of the first change, for the log, and to write the latest versions a second time.
Fix: Versions are written once, with the fields each changed, into the table that the next run compares with. The time of the first change is noted during that write, and only the log is filled by another scan.
Effect: at 1 GB of input CPU 2627 -> 1866 s, shuffle 6.18 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 1.19 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 10769 -> 7702 s, shuffle 37.28 -> 37.28 GB, spill 0.00 -> 0.00 GB, read 28.51 -> 7.06 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2914 -> 2347 s, shuffle 6.13 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 1.17 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import ensure_checkpoint_dir
 
@@ -37,3 +38,14 @@ def written(df: DataFrame, label: str,
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def shuffle_files_deleted(spark: SparkSession):
+    """Writes delete their shuffle files at their end, like those of :func:`written`."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)

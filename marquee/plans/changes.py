@@ -2,19 +2,21 @@
 
 The log is one table, partitioned by the raw table a change belongs to.  Beside
 it lies the latest version of each record, so a run compares new deliveries
-with that and reads no older ones.
+with that and reads no older ones.  A run stores these versions, the earlier ones
+it met and what each changed in one write; the log is filled from there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import specs
 from marquee.functions.decode import unmark
-from marquee.operators.steps import written
+from marquee.operators.steps import shuffle_files_deleted
 from marquee.plans.history import AS_OF_DEFAULT
 from marquee.sources.raw import read_raw
 from marquee.warehouse import Warehouse
@@ -51,19 +53,35 @@ def _versions(known: DataFrame | None, delivery: DataFrame,
         "latest": F.lead(specs.SNAPSHOT).over(order).isNull()})
 
 
-def field_changes(versions: DataFrame, spec: specs.TableSpec) -> DataFrame:
-    """One row per field that differs from the version before.  The null marker
-    and a missing field are both null."""
+def changed_fields(spec: specs.TableSpec) -> Column:
+    """The fields of a version that differ from the version before, with both
+    values.  The null marker and a missing field are both null."""
     fields = [c for c in spec.raw_columns if c not in spec.raw_key]
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                unmark(F.col("before")[c]).alias("old_value"),
                                unmark(F.col(c)).alias("new_value")) for c in fields])
     changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
-    return versions.where(F.col("before").isNotNull()).select(
-        *record_columns(spec), F.explode(changed).alias("change")).select(
+    return F.when(F.col("before").isNotNull() & (F.size(changed) > 0), changed)
+
+
+def field_changes(versions: DataFrame, spec: specs.TableSpec) -> DataFrame:
+    """One row per changed field of stored versions."""
+    return versions.select(
+        *record_columns(spec), F.explode("changes").alias("change")).select(
         *ENTRY[:3], "change.*", "table_name")
 
 
+def latest_versions(warehouse: Warehouse, spec: specs.TableSpec) -> DataFrame | None:
+    """The latest known version of each record, if any run has stored them."""
+    table = f"latest_{spec.raw_name}"
+    if not warehouse.exists(table):
+        return None
+    stored = warehouse.table(table)
+    if "latest" in stored.columns:  # without it, there are no earlier versions
+        stored = stored.where("latest")
+    return stored.select(*spec.raw_columns, specs.SNAPSHOT)
+
+
 def append_changes(warehouse: Warehouse, delivery: DataFrame,
                    spec: specs.TableSpec) -> None:
     """Log what the raw rows of new deliveries change.
@@ -73,20 +91,25 @@ def append_changes(warehouse: Warehouse, delivery: DataFrame,
     one whose run stopped after its changes were logged.
     """
     latest = f"latest_{spec.raw_name}"
-    known = warehouse.table(latest) if warehouse.exists(latest) else None
-    # kept apart from the table of latest versions, which is replaced below
-    versions = written(_versions(known, delivery, spec), "versions")
-    changes = field_changes(versions, spec)
+    moment = F.unix_micros(specs.SNAPSHOT)
+    found = Observation(f"versions_{uuid.uuid4().hex}")
+    versions = _versions(latest_versions(warehouse, spec), delivery, spec).withColumn(
+        "changes", changed_fields(spec)).drop("before").observe(
+        found, F.count(F.lit(1)).alias("rows"),
+        F.min(F.when(F.col("changes").isNotNull(), moment)).alias("since"))
+    with shuffle_files_deleted(warehouse.spark):
+        staged = warehouse.stage(versions, latest)
+    changes = field_changes(warehouse.table(staged), spec)
     if warehouse.exists(LOG):
-        since = versions.where(F.col("before").isNotNull()).agg(
-            F.min(specs.SNAPSHOT)).first()[0]
+        since = F.timestamp_micros(F.lit(found.get["since"]).cast("long"))
         logged = warehouse.table(LOG).where(
             (F.col("table_name") == spec.raw_name)
-            & (F.col(specs.SNAPSHOT) >= F.lit(since).cast("timestamp"))).select(ENTRY)
+            & (F.col(specs.SNAPSHOT) >= since)).select(ENTRY)
         same = [changes[c].eqNullSafe(logged[c]) for c in ENTRY]
         changes = changes.join(logged, same, "left_anti")
     warehouse.append(changes, LOG, partition_by=["table_name"])
-    warehouse.write(versions.where("latest").drop("before", "latest"), latest)
+    # replaced last, so that a run that stops before is simply repeated
+    warehouse.swap_in(staged, latest, expected_rows=found.get["rows"])
 
 
 def change_log(warehouse: Warehouse) -> DataFrame:

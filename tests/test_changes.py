@@ -49,3 +49,33 @@ def test_versions_are_moved_once(spark):
     assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert sorted((r.numVotes, r.latest) for r in versions.collect()) == [
         ("10", False), ("12", True)]
+
+
+def test_versions_are_stored_once_and_read_once_for_the_log(spark, monkeypatch):
+    raw = spark.createDataFrame(
+        [("t1", "5.0", "10", _day(1)), ("t1", "5.0", "12", _day(2)),
+         (None, "1.0", "1", _day(1)), (None, None, "2", _day(2)), (None, None, "2", _day(2))],
+        "tconst string, averageRating string, numVotes string, snapshot_ts timestamp")
+    wh = Warehouse.fresh(spark, "changes_read")
+    stored, read = [], []
+    stage, table = Warehouse.stage, Warehouse.table
+
+    def staging(self, df, name, **options):
+        stored.append(stage(self, df, name, **options))
+        return stored[-1]
+
+    def reading(self, name):
+        read.append(name)
+        return table(self, name)
+
+    monkeypatch.setattr(Warehouse, "stage", staging)
+    monkeypatch.setattr(Warehouse, "table", reading)
+    changes.append_changes(wh, raw, specs.RATINGS)
+    assert len(stored) == 1 and read.count(stored[0]) == 1
+    assert sorted((r.record_key or "", r.column_name, r.old_value, r.new_value)
+                  for r in changes.change_log(wh).collect()) == [
+        ("", "averageRating", "1.0", None), ("", "numVotes", "1", "2"),
+        ("t1", "numVotes", "10", "12")]
+    assert sorted((r.tconst or "", r.numVotes)
+                  for r in changes.latest_versions(wh, specs.RATINGS).collect()) == [
+        ("", "2"), ("t1", "12")]
